@@ -1,0 +1,5 @@
+"""SQL statements of query results, for cross-checking with another SQL engine."""
+
+
+def statements() -> dict[str, str]:
+    return {}

@@ -90,3 +90,32 @@ def upsert_case_register(register: DataFrame, landed: DataFrame) -> DataFrame:
     latest = latest_filings(landed).select(*FILING_SCALAR_NAMES)
     kept = register.select(*FILING_SCALAR_NAMES).join(latest.select("case_id"), "case_id", "left_anti")
     return kept.unionByName(latest)
+
+
+# SQL statements (DuckDB dialect, tables as views) of the results, for cross-checking.
+def _intake_sql():
+    from gavel.sources.filings import LANDED_FILINGS_SQL as landed
+    header = ", ".join(CASE_HEADER_FIELDS)
+    case_header_sql = f"SELECT case_id, ingest_date, {header} FROM ({landed})"
+    parties_sql = f"""
+SELECT ingest_date, case_id, CAST(p.pos AS INTEGER) AS party_position, p.e.full_name AS full_name,
+       p.e.party_type AS party_type
+FROM ({landed}) l, LATERAL (SELECT unnest(l.parties) AS e, generate_subscripts(l.parties, 1) AS pos) p
+"""
+    documents_sql = f"""
+SELECT case_id, ingest_date, CAST(d.pos AS INTEGER) AS position, d.e.doc_id AS doc_id, d.e.document_type AS document_type,
+       d.e.content AS content, d.e.version AS version, d.e.uploaded_at AS uploaded_at
+FROM ({landed}) l, LATERAL (SELECT unnest(l.documents) AS e, generate_subscripts(l.documents, 1) AS pos) d
+"""
+    scalars = ", ".join(FILING_SCALAR_NAMES)
+    upsert_sql = f"""
+WITH latest AS (
+  SELECT {scalars} FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ingest_ts DESC, msg_seq DESC) AS rn
+                         FROM ({landed})) WHERE rn = 1)
+SELECT {scalars} FROM case_register WHERE case_id NOT IN (SELECT case_id FROM latest)
+UNION ALL SELECT * FROM latest
+"""
+    return case_header_sql, parties_sql, documents_sql, upsert_sql
+
+
+CASE_HEADER_SQL, EXPLODE_PARTIES_SQL, CASE_DOCUMENTS_SQL, UPSERT_CASE_REGISTER_SQL = _intake_sql()

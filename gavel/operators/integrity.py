@@ -128,3 +128,47 @@ def check_columns(tables: dict[str, DataFrame], rules=None) -> DataFrame:
         parts.append(long.select(F.lit(table).alias("table_name"), "column_name", "rule",
                                  F.col("violations").cast("long")).where(F.col("violations") > 0))
     return reduce(DataFrame.unionByName, parts)
+
+
+# SQL statements (DuckDB dialect, tables as views) of the check results, for cross-checking.
+def _text_sql(col: str, is_date: bool) -> str:
+    return f"strftime({col}, '%Y-%m-%d')" if is_date else f"CAST({col} AS VARCHAR)"
+
+
+_DATE_COLUMNS = {"holiday_date", "leave_date", "start_date"}
+
+
+def _check_unique_sql() -> str:
+    parts = []
+    for table, cols, _primary in DECLARED_KEYS:
+        present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        value = " || '|' || ".join(_text_sql(c, c in _DATE_COLUMNS) for c in cols)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_name, {value} AS key_value, "
+            f"count(*) AS dup_count FROM {table} WHERE {present} GROUP BY {', '.join(cols)} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_foreign_keys_sql() -> str:
+    parts = []
+    for child, column, parent, key in DECLARED_REFERENCES:
+        parts.append(
+            f"SELECT '{child}' AS child_table, '{column}' AS fk_column, CAST({column} AS VARCHAR) AS value, "
+            f"count(*) AS orphan_rows FROM {child} WHERE {column} IS NOT NULL "
+            f"AND {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) GROUP BY {column}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_columns_sql() -> str:
+    parts = []
+    for table, column, rule, limit in column_rules():
+        bad = f"{column} IS NULL" if rule == "required" else f"length({column}) > {limit}"
+        parts.append(
+            f"SELECT * FROM (SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+            f"count(*) FILTER (WHERE {bad}) AS violations FROM {table}) WHERE violations > 0")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_SQL = _check_unique_sql()
+CHECK_FOREIGN_KEYS_SQL = _check_foreign_keys_sql()
+CHECK_COLUMNS_SQL = _check_columns_sql()

@@ -145,3 +145,77 @@ def kpis_for_day(kpis: DataFrame, day_frame: DataFrame) -> DataFrame:
         F.coalesce("avg_delay_days", F.lit(0.0)).alias("avg_delay_days"),
         F.coalesce("adjournment_rate", F.lit(0.0)).alias("adjournment_rate"),
     )
+
+
+# SQL statements (DuckDB dialect, tables as views) of the KPI results, for cross-checking.
+_HEARINGS = "SELECT case_id, judge_id, court_id, scheduled_date, start_time, end_time, outcome, created_at FROM hearing_log"
+
+JOIN_SCHEDULE_CASES_SQL = f"""
+SELECT h.*, c.filing_date, c.is_undertrial, c.case_type_id,
+       CAST(h.scheduled_date - c.filing_date AS INTEGER) AS delay_days
+FROM ({_HEARINGS}) h JOIN case_register c ON h.case_id = c.case_id
+"""
+
+FILTER_HEARD_WITHIN_SQL = f"SELECT * FROM ({JOIN_SCHEDULE_CASES_SQL}) WHERE delay_days <= 7"
+
+FILTER_UNDERTRIAL_SQL = "SELECT * FROM case_register WHERE is_undertrial"
+
+JUDGE_CASE_COUNTS_SQL = """
+SELECT scheduled_date, judge_id, count(case_id) AS case_count
+FROM hearing_log WHERE scheduled_date IS NOT NULL GROUP BY scheduled_date, judge_id
+"""
+
+WORKLOAD_MOMENTS_SQL = f"""
+SELECT scheduled_date, count(*) AS judge_groups, avg(case_count) AS mean_workload,
+       stddev_samp(case_count) AS sd_workload
+FROM ({JUDGE_CASE_COUNTS_SQL}) GROUP BY scheduled_date
+"""
+
+FAIRNESS_INDEX_SQL = f"""
+SELECT scheduled_date, coalesce(1 - coalesce(sd_workload, 0) / nullif(mean_workload, 0), 1.0) AS fairness_index
+FROM ({WORKLOAD_MOMENTS_SQL})
+"""
+
+FAIRNESS_METRICS_SQL = f"""
+SELECT scheduled_date, coalesce(1 - coalesce(sd_workload, 0) / nullif(mean_workload, 0), 1.0) AS fairness_index,
+       mean_workload
+FROM ({WORKLOAD_MOMENTS_SQL})
+"""
+
+_DATES = "SELECT DISTINCT scheduled_date FROM hearing_log WHERE scheduled_date IS NOT NULL"
+
+UNDERTRIAL_PERCENTAGE_SQL = f"""
+WITH u AS (SELECT count(*) FILTER (WHERE is_undertrial) AS total FROM case_register),
+num AS (
+  SELECT h.scheduled_date, count(*) AS n
+  FROM hearing_log h JOIN case_register c ON h.case_id = c.case_id
+  WHERE h.scheduled_date IS NOT NULL AND c.is_undertrial AND h.scheduled_date - c.filing_date <= 7
+  GROUP BY h.scheduled_date)
+SELECT d.scheduled_date,
+       CASE WHEN u.total = 0 THEN 0.0 ELSE 100.0 * coalesce(num.n, 0) / u.total END AS undertrial_percentage
+FROM ({_DATES}) d CROSS JOIN u LEFT JOIN num ON d.scheduled_date = num.scheduled_date
+"""
+
+AVG_DELAY_DAYS_SQL = f"""
+WITH m AS (
+  SELECT h.scheduled_date, avg(h.scheduled_date - c.filing_date) AS a
+  FROM hearing_log h JOIN case_register c ON h.case_id = c.case_id
+  WHERE h.scheduled_date IS NOT NULL GROUP BY h.scheduled_date)
+SELECT d.scheduled_date, coalesce(m.a, 0.0) AS avg_delay_days
+FROM ({_DATES}) d LEFT JOIN m ON d.scheduled_date = m.scheduled_date
+"""
+
+ADJOURNMENT_RATE_SQL = """
+SELECT scheduled_date, 100.0 * count(*) FILTER (WHERE outcome = 'Adjourned') / count(*) AS adjournment_rate
+FROM hearing_log WHERE scheduled_date IS NOT NULL GROUP BY scheduled_date
+"""
+
+DAILY_KPIS_SQL = f"""
+SELECT f.scheduled_date, f.fairness_index, u.undertrial_percentage, a.avg_delay_days, r.adjournment_rate
+FROM ({FAIRNESS_INDEX_SQL}) f
+JOIN ({UNDERTRIAL_PERCENTAGE_SQL}) u ON f.scheduled_date = u.scheduled_date
+JOIN ({AVG_DELAY_DAYS_SQL}) a ON f.scheduled_date = a.scheduled_date
+JOIN ({ADJOURNMENT_RATE_SQL}) r ON f.scheduled_date = r.scheduled_date
+"""
+
+LATEST_KPIS_SQL = f"SELECT * FROM ({DAILY_KPIS_SQL}) ORDER BY scheduled_date DESC LIMIT 1"

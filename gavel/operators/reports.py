@@ -62,11 +62,12 @@ def delay_box_stats(hearings: DataFrame, cases: DataFrame) -> DataFrame:
         "case_type_id", "n",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    fenced = stats.select("*", (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
-    joined = hist.join(fenced, hist["case_type_id"].eqNullSafe(fenced["case_type_id"]))
-    d = hist["delay_days"]
+    fenced = stats.select(F.col("case_type_id").alias("_type"), "n", "q1", "median", "q3",
+                          (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"), (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"))
+    joined = hist.join(fenced, hist["case_type_id"].eqNullSafe(fenced["_type"]))
+    d = F.col("delay_days")
     inside = (d >= F.col("_lo")) & (d <= F.col("_hi"))
-    return joined.groupBy(fenced["case_type_id"], "n", "q1", "median", "q3").agg(
+    return joined.groupBy("case_type_id", "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, d)).alias("whisker_low"),
         F.max(F.when(inside, d)).alias("whisker_high"),
         F.coalesce(F.sum(F.when(~inside, F.col("rows"))), F.lit(0)).cast("long").alias("outlier_count"),
@@ -81,3 +82,36 @@ def delay_quantiles_approx(hearings: DataFrame, cases: DataFrame, accuracy: int
     q = F.percentile_approx("delay_days", [0.25, 0.5, 0.75], accuracy)
     return delays.groupBy("case_type_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "case_type_id", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
+# SQL statements (DuckDB dialect, tables as views) of the results, for cross-checking.
+DELAY_BY_CASE_TYPE_SQL = """
+SELECT c.case_type_id, CAST(h.scheduled_date - c.filing_date AS INTEGER) AS delay_days
+FROM hearing_log h JOIN case_register c ON h.case_id = c.case_id WHERE h.scheduled_date IS NOT NULL
+"""
+
+COURT_DISTRIBUTION_SQL = "SELECT court_id, count(*) AS case_count FROM hearing_log GROUP BY court_id"
+
+JUDGE_WORKLOAD_TREND_SQL = """
+SELECT scheduled_date, judge_id, count(*) AS case_count FROM hearing_log
+WHERE scheduled_date >= (SELECT max(scheduled_date) FROM hearing_log) - 30
+GROUP BY scheduled_date, judge_id
+"""
+
+OUTCOME_COUNTS_SQL = "SELECT outcome, count(*) AS count FROM hearing_log WHERE outcome IS NOT NULL GROUP BY outcome"
+
+OUTCOME_SHARES_SQL = f"SELECT outcome, count, count / sum(count) OVER () AS share FROM ({OUTCOME_COUNTS_SQL})"
+
+DELAY_BOX_STATS_SQL = f"""
+WITH d AS (SELECT * FROM ({DELAY_BY_CASE_TYPE_SQL}) WHERE delay_days IS NOT NULL),
+q AS (SELECT case_type_id, count(*) AS n, quantile_cont(delay_days, 0.25) AS q1,
+             quantile_cont(delay_days, 0.5) AS median, quantile_cont(delay_days, 0.75) AS q3
+      FROM d GROUP BY case_type_id)
+SELECT q.case_type_id, q.n, q.q1, q.median, q.q3,
+  min(d.delay_days) FILTER (WHERE d.delay_days >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(d.delay_days) FILTER (WHERE d.delay_days <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+  count(*) FILTER (WHERE d.delay_days < q.q1 - 1.5 * (q.q3 - q.q1) OR d.delay_days > q.q3 + 1.5 * (q.q3 - q.q1))
+    AS outlier_count
+FROM q JOIN d ON q.case_type_id IS NOT DISTINCT FROM d.case_type_id
+GROUP BY q.case_type_id, q.n, q.q1, q.median, q.q3
+"""

@@ -124,12 +124,18 @@ def write_case_documents(spark, root, store_path: str | None = None, fmt: str =
 
 # --- scoring ----------------------------------------------------------------------------------
 
+# Case table columns as the scoring step presents them: the score inputs last.
+SCORING_COLUMNS = ["case_id", "case_number", "filing_date", "case_type_id", "court_id", "is_undertrial",
+                   "vulnerability_index", "urgency_score", "status", "estimated_duration_blocks", "parent_case_id",
+                   "last_hearing_gap_days"]
+
+
 def require_columns(spark, root):
-    return priority.require_columns(T.case_register(spark, root))
+    return priority.require_columns(T.case_register(spark, root)).select(*SCORING_COLUMNS)
 
 
 def priority_score(spark, root):
-    return priority.with_priority_score(T.case_register(spark, root))
+    return priority.with_priority_score(T.case_register(spark, root)).select(*SCORING_COLUMNS, "priority_score")
 
 
 def priority_queue(spark, root):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.operators import intake
+from gavel.sinks.messages import JSON_OPTIONS
 from gavel.schemas import DOCUMENT
 from gavel.sinks.store import stored
 
@@ -60,12 +61,18 @@ def write_case_documents(landed: DataFrame, path: str, fmt: str = "json") -> Non
     """Append one record per filed document not stored yet (by ingest_date, case_id, position)."""
     spark = landed.sparkSession
     docs = intake.explode_documents(landed)
-    existing = stored(spark, path, DOCUMENT_STORE, fmt)
+    existing = stored(spark, path, DOCUMENT_STORE, fmt, **_options(fmt))
     if existing is not None:
         docs = docs.join(existing.select("ingest_date", "case_id", "position"),
                          ["ingest_date", "case_id", "position"], "left_anti")
-    docs.select(*DOCUMENT_COLUMNS).write.mode("append").format(fmt).save(path)
+    docs.select(*DOCUMENT_COLUMNS).write.mode("append").format(fmt).options(**_options(fmt)).save(path)
+
+
+def _options(fmt: str) -> dict:
+    """JSON keeps microsecond timestamps in UTC and NULL fields; other formats need nothing."""
+    return JSON_OPTIONS if fmt == "json" else {}
 
 
 def read_documents(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    return spark.read.schema(DOCUMENT_STORE).format(fmt).load(path).select(*DOCUMENT_COLUMNS)
+    return (spark.read.schema(DOCUMENT_STORE).format(fmt).options(**_options(fmt)).load(path)
+            .select(*DOCUMENT_COLUMNS))

@@ -19,11 +19,11 @@ LOG_COLUMNS = ["schedule_id", "case_id", "judge_id", "court_id", "scheduled_date
                "created_at"]
 
 
-def stored(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing has been written there yet."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return reader.format(fmt).load(path)
+        return reader.format(fmt).options(**options).load(path)
     except AnalysisException:
         return None
 
@@ -147,3 +147,47 @@ def mart_schedules(rows: DataFrame, path: str) -> None:
 def mart_cases(register: DataFrame, path: str) -> None:
     """Replace the case mart, stored ordered and clustered by filing_date."""
     cluster_by_date(mart_cases_rows(register), path, "filing_date", tiebreak=("case_id",))
+
+
+# SQL statements (DuckDB dialect, tables as views) of what the writers store, for cross-checking.
+MART_SCHEDULES_SQL = """
+SELECT CAST(0 AS BIGINT) AS schedule_id, case_id, CAST(judge_id AS BIGINT) AS judge_id, CAST(court_id AS BIGINT) AS court_id,
+       scheduled_date, start_time, end_time, outcome, created_at FROM hearing_log
+"""
+
+MART_CASES_SQL = """
+SELECT case_id, case_number, filing_date, CAST(case_type_id AS BIGINT) AS case_type_id, CAST(court_id AS BIGINT) AS court_id,
+       is_undertrial, CAST(vulnerability_index AS FLOAT) AS vulnerability_index, CAST(urgency_score AS FLOAT) AS urgency_score,
+       status, CAST(estimated_duration_blocks AS SMALLINT) AS estimated_duration_blocks FROM case_register
+"""
+
+CLUSTER_BY_DATE_SQL = "SELECT * FROM hearing_log"
+
+
+def _kpi_mart_sql() -> str:
+    from gavel.operators.kpis import DAILY_KPIS_SQL
+    return f"""
+SELECT scheduled_date AS date, CAST(fairness_index AS FLOAT) AS fairness_index,
+       CAST(undertrial_percentage AS FLOAT) AS undertrial_percentage, CAST(avg_delay_days AS FLOAT) AS avg_delay_days,
+       CAST(adjournment_rate AS FLOAT) AS adjournment_rate FROM ({DAILY_KPIS_SQL})
+"""
+
+
+def _day_sqls():
+    from gavel.operators.hearings import LATEST_HEARING_DATE_SQL, SCHEDULE_SNAPSHOT_SQL
+    from gavel.operators.kpis import DAILY_KPIS_SQL
+    overwrite = f"SELECT * FROM ({SCHEDULE_SNAPSHOT_SQL}) WHERE scheduled_date = {LATEST_HEARING_DATE_SQL}"
+    day_kpis = DAILY_KPIS_SQL.replace("hearing_log", "day_rows")
+    refresh = f"""
+WITH day_rows AS ({overwrite}), k AS ({day_kpis})
+SELECT d.day AS date, CAST(coalesce(k.fairness_index, 1.0) AS FLOAT) AS fairness_index,
+       CAST(coalesce(k.undertrial_percentage, 0.0) AS FLOAT) AS undertrial_percentage,
+       CAST(coalesce(k.avg_delay_days, 0.0) AS FLOAT) AS avg_delay_days,
+       CAST(coalesce(k.adjournment_rate, 0.0) AS FLOAT) AS adjournment_rate
+FROM (SELECT {LATEST_HEARING_DATE_SQL} AS day) d LEFT JOIN k ON k.scheduled_date = d.day
+"""
+    return overwrite, refresh
+
+
+MART_KPIS_SQL = _kpi_mart_sql()
+OVERWRITE_SCHEDULE_DAY_SQL, REFRESH_MARTS_SQL = _day_sqls()

@@ -82,11 +82,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(F.expr("is_valid_utf8(CAST(value AS STRING))"), F.lit(True)).alias("_utf8"),
         text.alias("_text"),
     ).withColumn("_v", F.when(F.col("_utf8"), F.expr("try_parse_json(_text)")))
-    is_object = F.col("_text").rlike(r"^[ \t\r\n]*\{")
+    # One JSON object: the parse succeeds and the text is braced, so trailing text is rejected too.
+    is_object = F.col("_text").rlike(r"^[ \t\r\n]*\{") & F.col("_text").rlike(r"\}[ \t\r\n]*$")
     case_id = F.expr(_field("_v", "$.case_id", "string"))
     reason = (
         F.when(~F.col("_utf8"), F.lit("encoding"))
         .when(F.col("_v").isNull(), F.lit("parse"))
+        .when(F.col("_text").rlike(r"^[ \t\r\n]*\{") & ~is_object, F.lit("parse"))
         .when(~is_object, F.lit("shape"))
         .when(F.coalesce(F.length(case_id), F.lit(0)) == 0, F.lit("no_case_id"))
     )
@@ -129,3 +131,70 @@ def first_arrivals(filings: DataFrame) -> DataFrame:
 def landed_filings(messages: DataFrame) -> DataFrame:
     """The live zone's content computed in one batch from the messages."""
     return first_arrivals(valid_filings(messages))
+
+
+# SQL (DuckDB dialect, tables as views) stating every message decoded, for cross-checking the
+# decoder with an independent JSON implementation.
+DECODED_MESSAGES_SQL = r"""
+WITH txt AS (
+  SELECT msg_seq, ingest_ts, CAST(ingest_ts AS DATE) AS ingest_date, TRY(decode(value)) AS s FROM filing_messages),
+js AS (
+  SELECT *, CASE WHEN json_valid(s) THEN CAST(s AS JSON) END AS j FROM txt),
+typed AS (
+  SELECT *, json_type(j) = 'OBJECT' AND json_type(j, '$.case_id') = 'VARCHAR'
+            AND length(json_extract_string(j, '$.case_id')) > 0 AS is_valid FROM js),
+o AS (SELECT msg_seq, ingest_ts, ingest_date, is_valid, CASE WHEN is_valid THEN j END AS j FROM typed)
+SELECT msg_seq, ingest_ts, ingest_date, coalesce(is_valid, false) AS is_valid,
+  CASE WHEN json_type(j, '$.case_id') = 'VARCHAR' THEN json_extract_string(j, '$.case_id') END AS case_id,
+  CASE WHEN json_type(j, '$.case_number') = 'VARCHAR' THEN json_extract_string(j, '$.case_number') END AS case_number,
+  CASE WHEN json_type(j, '$.filing_date') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(j, '$.filing_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(json_extract_string(j, '$.filing_date') AS DATE) END AS filing_date,
+  CASE WHEN json_type(j, '$.case_type_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.case_type_id') AS INTEGER) END AS case_type_id,
+  CASE WHEN json_type(j, '$.court_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.court_id') AS INTEGER) END AS court_id,
+  CASE WHEN json_type(j, '$.is_undertrial') = 'BOOLEAN' THEN CAST(json_extract(j, '$.is_undertrial') AS BOOLEAN) END AS is_undertrial,
+  CASE WHEN json_type(j, '$.vulnerability_index') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.vulnerability_index') AS DOUBLE) END AS vulnerability_index,
+  CASE WHEN json_type(j, '$.urgency_score') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.urgency_score') AS DOUBLE) END AS urgency_score,
+  CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+  CASE WHEN json_type(j, '$.estimated_duration_blocks') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.estimated_duration_blocks') AS INTEGER) END AS estimated_duration_blocks,
+  CASE WHEN json_type(j, '$.last_hearing_gap_days') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.last_hearing_gap_days') AS INTEGER) END AS last_hearing_gap_days,
+  CASE WHEN json_type(j, '$.parent_case_id') = 'VARCHAR' THEN json_extract_string(j, '$.parent_case_id') END AS parent_case_id,
+  CASE WHEN json_type(j, '$.parties') = 'ARRAY' THEN list_transform(json_extract(j, '$.parties[*]'), lambda e: {
+    'party_id': CASE WHEN json_type(e, '$.party_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(e, '$.party_id') AS INTEGER) END,
+    'full_name': CASE WHEN json_type(e, '$.full_name') = 'VARCHAR' THEN json_extract_string(e, '$.full_name') END,
+    'party_type': CASE WHEN json_type(e, '$.party_type') = 'VARCHAR' THEN json_extract_string(e, '$.party_type') END}) END AS parties,
+  CASE WHEN json_type(j, '$.documents') = 'ARRAY' THEN list_transform(json_extract(j, '$.documents[*]'), lambda e: {
+    'doc_id': CASE WHEN json_type(e, '$.doc_id') = 'VARCHAR' THEN json_extract_string(e, '$.doc_id') END,
+    'document_type': CASE WHEN json_type(e, '$.document_type') = 'VARCHAR' THEN json_extract_string(e, '$.document_type') END,
+    'content': CASE WHEN json_type(e, '$.content') = 'VARCHAR' THEN json_extract_string(e, '$.content') END,
+    'version': CASE WHEN json_type(e, '$.version') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(e, '$.version') AS INTEGER) END,
+    'uploaded_at': CASE WHEN json_type(e, '$.uploaded_at') = 'VARCHAR' THEN TRY_CAST(json_extract_string(e, '$.uploaded_at') AS TIMESTAMPTZ) END}) END AS documents
+FROM o
+"""
+
+# SQL of the quarantine list.
+QUARANTINE_SQL = r"""
+WITH txt AS (SELECT msg_seq, ingest_ts, value, TRY(decode(value)) AS s FROM filing_messages),
+js AS (SELECT *, CASE WHEN json_valid(s) THEN CAST(s AS JSON) END AS j FROM txt),
+r AS (
+  SELECT msg_seq, ingest_ts, value AS raw,
+    CASE WHEN s IS NULL AND value IS NOT NULL THEN 'encoding'
+         WHEN j IS NULL THEN 'parse'
+         WHEN json_type(j) <> 'OBJECT' THEN 'shape'
+         WHEN json_type(j, '$.case_id') IS DISTINCT FROM 'VARCHAR'
+              OR length(json_extract_string(j, '$.case_id')) = 0 THEN 'no_case_id' END AS reason
+  FROM js)
+SELECT msg_seq, ingest_ts, reason, raw FROM r WHERE reason IS NOT NULL
+"""
+
+# SQL of the landed filings (first copy per arrival day and case).
+LANDED_FILINGS_SQL = (
+    "SELECT " + ", ".join(LANDED_COLUMNS) + " FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY ingest_date, case_id ORDER BY ingest_ts, msg_seq) AS rn FROM ("
+    + DECODED_MESSAGES_SQL + ") WHERE is_valid) WHERE rn = 1"
+)
+
+# SQL of one arrival day of the live zone: the latest arrival day, the default of the scan job.
+SCAN_LIVE_FILINGS_SQL = (
+    "WITH l AS (" + LANDED_FILINGS_SQL + ") SELECT * FROM l WHERE ingest_date = (SELECT max(ingest_date) FROM l)"
+)

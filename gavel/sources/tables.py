@@ -57,3 +57,9 @@ def hearing_log(spark, root):
 
 def filing_messages(spark, root):
     return read_table(spark, root, "filing_messages")
+
+
+# SQL statements (DuckDB dialect, tables as views) of the plain scans, for cross-checking.
+SCAN_HISTORY_SQL = "SELECT * FROM hearing_log"
+SCAN_SCHEDULE_DAY_SQL = "SELECT * FROM hearing_log WHERE scheduled_date = (SELECT max(scheduled_date) FROM hearing_log)"
+SCAN_RESOURCES_SQL = "SELECT 'court' AS kind, court_id AS id FROM courts UNION ALL SELECT 'judge', judge_id FROM judges"

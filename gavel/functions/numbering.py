@@ -9,6 +9,11 @@ table of per-(group, partition) counts then turns positions into numbers 1..n pe
 count table has at most (#groups + #partitions) rows, so it is joined (and broadcast by the
 planner only when its measured size is small).
 
+Positions and counts must come from one and the same physical partitioning, so the sorted,
+positioned rows are written once as a Parquet table under the shared storage root and both the
+count table and the numbered rows read that table. (Reading the shuffle twice is not safe:
+adaptive execution may coalesce the two reads differently.)
+
 The order must be total (include a unique tiebreaker) for the numbers to be reproducible.
 """
 
@@ -19,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.session import fresh_folder
+
 _PART_SHIFT = 33
 
 
@@ -47,6 +54,9 @@ def number_within(
         F.shiftright(F.col("_mid"), _PART_SHIFT).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _PART_SHIFT), _PART_SHIFT)).alias("_pos"),
     ).drop("_mid")
+    path = fresh_folder(df.sparkSession, "numbering")
+    located.write.parquet(path)
+    located = df.sparkSession.read.parquet(path)
     counts = located.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     if not group:

@@ -99,18 +99,19 @@ def _per_judge(hearings: DataFrame, cases: DataFrame) -> DataFrame:
 
 def daily_kpis(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     """The four KPIs, one row per hearing date, in one plan: a two-level aggregation (date and
-    judge, then date) over hearings left-joined to cases, and a one-row undertrial total."""
+    judge, then date) over hearings left-joined to cases, and the undertrial total as a scalar
+    subquery over the register."""
     per_date = _moments(
         _per_judge(hearings, cases),
         extra=[F.sum("rows").alias("rows"), F.sum("adjourned").alias("adjourned"),
                F.sum("delay_sum").alias("delay_sum"), F.sum("delay_n").alias("delay_n"),
                F.sum("timely_undertrial").alias("timely_undertrial")],
     )
-    total = undertrial_total(cases)
-    return per_date.crossJoin(total).select(
+    total = undertrial_total(cases).scalar()
+    return per_date.select(
         "scheduled_date",
         fairness_expr().alias("fairness_index"),
-        percent("timely_undertrial", "undertrial_cases").alias("undertrial_percentage"),
+        percent("timely_undertrial", total).alias("undertrial_percentage"),
         F.coalesce(F.try_divide(F.col("delay_sum").cast("double"), F.col("delay_n")), F.lit(0.0)).alias("avg_delay_days"),
         percent("adjourned", "rows").alias("adjournment_rate"),
     )

@@ -38,12 +38,11 @@ def outcome_counts(hearings: DataFrame) -> DataFrame:
 def outcome_shares(hearings: DataFrame) -> DataFrame:
     """Outcome counts with each one's fraction of all recorded outcomes.
 
-    The total is a one-row aggregate joined to the counts, so no task ever holds all groups.
+    The total is a scalar subquery over the counts, so no task ever holds all groups.
     """
     counts = outcome_counts(hearings)
-    total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(total).select(
-        "outcome", "count", (F.col("count") / F.col("_total")).alias("share"))
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.select("outcome", "count", (F.col("count") / total).alias("share"))
 
 
 def _delay_histogram(hearings: DataFrame, cases: DataFrame) -> DataFrame:

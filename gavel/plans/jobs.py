@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import allocation, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
-from gavel.schemas import SCHEDULE_COLUMNS
+from gavel.schemas import LANDED, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
 from gavel.sinks import store
@@ -41,7 +41,11 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
-    return filings.landed_filings(_messages(spark, root))
+    """The landed filings, decoded once and kept as a table for the rest of the job (as the
+    planning run reads the live zone rather than the broker)."""
+    path = fresh_folder(spark, "landed")
+    filings.landed_filings(_messages(spark, root)).write.parquet(path)
+    return spark.read.schema(LANDED).parquet(path)
 
 
 def read_filing_stream(spark, root):
@@ -338,9 +342,7 @@ def allocate_slots(spark, root):
 
 def assign_judges(spark, root):
     courts, judges, holidays, leave = _resources(spark, root)
-    rows = landed(spark, root)
-    placed = allocation.allocate_slots(rows, courts, judges, holidays, leave)
-    return allocation.assign_judges(placed, rows, holidays, judges, leave)
+    return allocation.schedule_rows(allocation.allocate(landed(spark, root), courts, judges, holidays, leave))
 
 
 def placement_status(spark, root):

@@ -26,6 +26,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "gavel
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Small results written per date would otherwise be coalesced into one writer task that
+    # opens every date's file in turn; keep the cores busy instead.
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     builder = builder.config("spark.driver.memory", os.environ.get("GAVEL_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -83,8 +83,7 @@ def append_schedule_log(rows: DataFrame, path: str) -> None:
     log = stored(spark, path)
     if log is not None:
         batch = _not_stored(batch, log)
-        # One-row maximum of the existing log.
-        batch = batch.crossJoin(log.agg(F.coalesce(F.max("schedule_id"), F.lit(0)).cast("long").alias("_top")))
+        batch = batch.withColumn("_top", log.agg(F.coalesce(F.max("schedule_id"), F.lit(0)).cast("long")).scalar())
     else:
         batch = batch.withColumn("_top", F.lit(0).cast("long"))
     numbered = number_within(batch, [], TRIPLE, "_n")

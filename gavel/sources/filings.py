@@ -121,16 +121,21 @@ def first_arrivals(filings: DataFrame) -> DataFrame:
     """Landed filings: per (ingest_date, case_id), the copy with the smallest (ingest_ts, msg_seq).
 
     ``row_number() == 1`` lets Spark apply a partial group limit before the shuffle, so a case
-    redelivered many times sends one row per map task, not every copy.
+    redelivered many times sends one row per map task, not every copy. Rows with an ``is_valid``
+    column are kept only when valid; that test is applied after the window on purpose: a filter
+    on a decoded column would otherwise be pushed down to the scan and parse every message twice.
     """
     w = Window.partitionBy("ingest_date", "case_id").orderBy("ingest_ts", "msg_seq")
-    return (filings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*LANDED_COLUMNS))
+    keep = F.col("_rn") == 1
+    if "is_valid" in filings.columns:
+        keep = keep & F.col("is_valid")
+    return filings.withColumn("_rn", F.row_number().over(w)).where(keep).select(*LANDED_COLUMNS)
 
 
 def landed_filings(messages: DataFrame) -> DataFrame:
-    """The live zone's content computed in one batch from the messages."""
-    return first_arrivals(valid_filings(messages))
+    """The live zone's content computed in one batch from the messages. Invalid messages have a
+    NULL case_id, so they never share a window group with a valid filing."""
+    return first_arrivals(decode_messages(messages))
 
 
 # SQL (DuckDB dialect, tables as views) stating every message decoded, for cross-checking the

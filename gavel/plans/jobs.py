@@ -61,15 +61,13 @@ def validate_filings(spark, root, quarantine_path: str | None = None):
 
 def land_filings(spark, root, live_path: str | None = None):
     path = live_path or fresh_folder(spark, "live")
-    rows = landed(spark, root)
-    live_zone.land(rows, path)
-    live_zone.land(rows, path)  # a rewrite of the same input changes nothing
+    live_zone.land(filings.landed_filings(_messages(spark, root)), path)
     return live_zone.read_live(spark, path)
 
 
 def scan_live_filings(spark, root, day=None, live_path: str | None = None):
     path = live_path or fresh_folder(spark, "live")
-    live_zone.land(landed(spark, root), path)
+    live_zone.land(filings.landed_filings(_messages(spark, root)), path)
     day = day or live_zone.read_live(spark, path).agg(F.max("ingest_date")).first()[0]
     return live_zone.scan_live_filings(spark, path, day)
 

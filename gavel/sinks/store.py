@@ -101,22 +101,40 @@ def cluster_by_date(rows: DataFrame, path: str, column: str = "scheduled_date",
      .write.mode("overwrite").parquet(path))
 
 
+KPI_COLUMNS = ("fairness_index", "undertrial_percentage", "avg_delay_days", "adjournment_rate")
+VERSION = "version"
+
+
+def _current_version(spark: SparkSession, path: str) -> int:
+    """The newest version number of a versioned table, 0 when none has been written."""
+    versions = stored(spark, path)
+    if versions is None or VERSION not in versions.columns:
+        return 0
+    return versions.agg(F.coalesce(F.max(VERSION), F.lit(0))).first()[0]
+
+
 def mart_kpis(kpis: DataFrame, path: str) -> None:
     """Load dated KPI rows as 32-bit floats; a rerun replaces the rows of the dates it covers.
 
-    The mart is partitioned by date and written with a dynamic partition overwrite, which creates
-    it when absent and keeps one row per date.
+    The mart is a small table (one row per date) kept as numbered versions under ``path``: an
+    update reads the current version, drops the dates it brings, adds its rows and writes the
+    next version sorted by date. Readers take the newest version, so a failed update leaves the
+    previous one in place, and the mart is created on first use.
     """
-    rows = kpis.select(
-        F.col("scheduled_date").alias("date"),
-        *[F.col(c).cast("float").alias(c) for c in
-          ("fairness_index", "undertrial_percentage", "avg_delay_days", "adjournment_rate")])
-    (rows.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    spark = kpis.sparkSession
+    rows = kpis.select(F.col("scheduled_date").alias("date"), *[F.col(c).cast("float").alias(c) for c in KPI_COLUMNS])
+    current = _current_version(spark, path)
+    if current:
+        kept = read_kpi_mart(spark, path).join(rows.select("date"), "date", "left_anti")
+        rows = kept.unionByName(rows)
+    rows.repartitionByRange("date").sortWithinPartitions("date").write.parquet(f"{path}/{VERSION}={current + 1}")
 
 
 def read_kpi_mart(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KPI_MART).parquet(path).select(*[f.name for f in KPI_MART.fields])
+    """The newest version of the KPI mart."""
+    current = _current_version(spark, path)
+    return (spark.read.parquet(path).where(F.col(VERSION) == F.lit(current))
+            .select(F.col("date").cast("date"), *[F.col(c).cast("float") for c in KPI_COLUMNS]))
 
 
 def mart_schedules_rows(rows: DataFrame) -> DataFrame:

@@ -109,3 +109,25 @@ def test_document_store_rerun_adds_nothing(spark):
     root = data_dir("sf0.001")
     out = jobs.write_case_documents(spark, root, _folder("docs"))
     assert out.count() == intake.explode_documents(jobs.landed(spark, root)).count()
+
+
+def test_kpi_mart_rerun_replaces_dates(spark):
+    root = data_dir("sf0.001")
+    path = _folder("kpi-mart") + "/kpis"
+    kpi_rows = jobs.daily_kpis(spark, root)
+    store.mart_kpis(kpi_rows, path)
+    first = spark_rows(store.read_kpi_mart(spark, path))
+    store.mart_kpis(kpi_rows.limit(5), path)
+    store.mart_kpis(kpi_rows, path)
+    assert spark_rows(store.read_kpi_mart(spark, path)) == first
+
+
+def test_live_zone_rewrite_changes_nothing(spark):
+    from gavel.sources import live_zone
+    root = data_dir("odd")
+    path = _folder("live") + "/live"
+    rows = jobs.landed(spark, root)
+    live_zone.land(rows, path)
+    first = spark_rows(live_zone.read_live(spark, path))
+    live_zone.land(rows, path)
+    assert spark_rows(live_zone.read_live(spark, path)) == first == spark_rows(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from gavel.functions.numbering import number_within
-from gavel.schemas import KPI_MART, SCHEDULE, SCHEDULE_COLUMNS
+from gavel.schemas import SCHEDULE, SCHEDULE_COLUMNS
 
 TRIPLE = ["case_id", "scheduled_date", "created_at"]
 LOG_COLUMNS = ["schedule_id", "case_id", "judge_id", "court_id", "scheduled_date", "start_time", "end_time",

@@ -131,3 +131,23 @@ def test_live_zone_rewrite_changes_nothing(spark):
     first = spark_rows(live_zone.read_live(spark, path))
     live_zone.land(rows, path)
     assert spark_rows(live_zone.read_live(spark, path)) == first == spark_rows(rows)
+
+
+def test_links_and_documents_share_case_keys(spark):
+    root = data_dir("odd")
+    rows = jobs.landed(spark, root)
+    keys = intake.surrogate_keys(rows).cache()
+    try:
+        case_of = {(r.ingest_date, r.case_id): r.case_key for r in keys.collect()}
+        links = intake.case_party_links(keys).collect()
+        assert len({r.party_key for r in links}) == len(links)
+        per_case = {}
+        for r in links:
+            per_case[r.case_key] = per_case.get(r.case_key, 0) + 1
+        for r in rows.collect():
+            assert per_case.get(case_of[(r.ingest_date, r.case_id)], 0) == len(r.parties or [])
+        docs = intake.documents_with_keys(rows, keys).collect()
+        assert all(case_of[(d.ingest_date, d.case_id)] == d.case_key for d in docs)
+        assert len(docs) == sum(len(r.documents or []) for r in rows.collect())
+    finally:
+        keys.unpersist()

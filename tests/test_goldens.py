@@ -15,6 +15,7 @@ D = dt.date(2025, 7, 8)
 
 
 def test_priority_golden(spark):
+    # Made-up cases for the test.
     rows = [("a", True, 0.0, 0, 1.0), ("b", True, 0.5, 1, 0.5), ("c", False, 0.2, 9, 0.9), ("d", False, 1.0, 0, 0.0),
             ("e", True, None, 3, 0.5), ("f", True, 0.5, -1, 0.5)]
     df = spark.createDataFrame(rows, "case_id string, is_undertrial boolean, vulnerability_index double, "
@@ -32,6 +33,7 @@ def test_require_columns_fails_without_reading(spark):
 
 
 def _kpi_inputs(spark):
+    # Made-up cases and hearings for the test.
     cases = [("A", True, dt.date(2025, 7, 1)), ("B", True, dt.date(2025, 6, 30)), ("C", False, dt.date(2025, 7, 5)),
              ("D", True, dt.date(2025, 7, 10)), ("E", True, dt.date(2025, 7, 7))]
     register = spark.createDataFrame(
@@ -69,6 +71,7 @@ def test_fairness_golden(spark, counts, expected):
 
 
 def test_label_fallbacks(spark):
+    # Made-up hearings, cases, judges and courts for the test.
     log = spark.createDataFrame([
         ("K1", 1, 1, D, None, None, None, None), ("K2", 1, 1, D, None, None, None, None),
         ("K3", 1, 1, D, None, None, None, None), ("K4", 1, 1, D, None, None, None, None),

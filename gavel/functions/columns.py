@@ -80,3 +80,9 @@ def priority_score(
 def id_text(c) -> Column:
     """An integer id as decimal text (NULL stays NULL)."""
     return col(c).cast("string")
+
+
+def two_decimals(c, percent_sign: bool = False) -> Column:
+    """A number as display text with two decimals (half-up), optionally followed by ``%``."""
+    text = F.format_string("%.2f", col(c))
+    return F.concat(text, F.lit("%")) if percent_sign else text

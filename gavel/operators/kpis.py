@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.columns import days_between, percent
+from gavel.functions.columns import days_between, percent, two_decimals
 from gavel.schemas import SCHEDULE_COLUMNS
 
 TIMELY_DAYS = 7
@@ -135,6 +135,18 @@ def latest_kpis(kpis: DataFrame) -> DataFrame:
     return kpis.orderBy(F.col("scheduled_date").desc()).limit(1)
 
 
+def kpi_header(kpis: DataFrame) -> DataFrame:
+    """The dashboard header: the latest KPI record as display text, two decimals, with a percent
+    sign on the two rates."""
+    return latest_kpis(kpis).select(
+        "scheduled_date",
+        two_decimals("fairness_index").alias("fairness_index"),
+        two_decimals("undertrial_percentage", percent_sign=True).alias("undertrial_percentage"),
+        two_decimals("avg_delay_days").alias("avg_delay_days"),
+        two_decimals("adjournment_rate", percent_sign=True).alias("adjournment_rate"),
+    )
+
+
 def kpis_for_day(kpis: DataFrame, day_frame: DataFrame) -> DataFrame:
     """KPIs of the dates in ``day_frame`` (column scheduled_date); a date without hearings gets the
     empty-input values 1.0, 0.0, 0.0, 0.0."""
@@ -220,3 +232,10 @@ JOIN ({ADJOURNMENT_RATE_SQL}) r ON f.scheduled_date = r.scheduled_date
 """
 
 LATEST_KPIS_SQL = f"SELECT * FROM ({DAILY_KPIS_SQL}) ORDER BY scheduled_date DESC LIMIT 1"
+
+KPI_HEADER_SQL = f"""
+SELECT scheduled_date, printf('%.2f', fairness_index) AS fairness_index,
+       printf('%.2f', undertrial_percentage) || '%' AS undertrial_percentage,
+       printf('%.2f', avg_delay_days) AS avg_delay_days, printf('%.2f', adjournment_rate) || '%' AS adjournment_rate
+FROM ({LATEST_KPIS_SQL})
+"""

@@ -202,6 +202,10 @@ def latest_kpis(spark, root):
     return kpis.latest_kpis(daily_kpis(spark, root))
 
 
+def kpi_header(spark, root):
+    return kpis.kpi_header(daily_kpis(spark, root))
+
+
 # --- hearing history and dashboard ------------------------------------------------------------
 
 def scan_history(spark, root):

@@ -53,6 +53,13 @@ def test_daily_kpis_golden(spark):
     assert row.adjournment_rate == pytest.approx(25.0)
 
 
+def test_kpi_header_text(spark):
+    log, register = _kpi_inputs(spark)
+    (row,) = kpis.kpi_header(kpis.daily_kpis(log, register)).collect()
+    assert (row.fairness_index, row.undertrial_percentage, row.avg_delay_days, row.adjournment_rate) == \
+        ("0.29", "50.00%", "4.00", "25.00%")
+
+
 def test_kpis_on_empty_input(spark):
     log, register = _kpi_inputs(spark)
     empty = log.where(F.lit(False))

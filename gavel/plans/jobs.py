@@ -10,24 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import allocation, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
-from gavel.schemas import LANDED, SCHEDULE_COLUMNS
+from gavel.schemas import LANDED, QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
 from gavel.sinks import store
 from gavel.sources import filings, live_zone, tables as T
 
-# Default as-of date of the dashboard jobs when none is given: the latest hearing date on record.
+# Look-back of the dashboard's recent-hearings views, in days.
 LOOKBACK_DAYS = 30
 
 
 def _latest_hearing_date(spark: SparkSession, root: str):
+    """Default as-of day of dashboard and store jobs: the latest hearing date on record."""
     return T.hearing_log(spark, root).agg(F.max("scheduled_date")).first()[0]
 
 
-def _latest_arrival_date(spark: SparkSession, root: str):
-    return landed(spark, root).agg(F.max("ingest_date")).first()[0]
-
-
 # --- intake -----------------------------------------------------------------------------------
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +53,7 @@ def validate_filings(spark, root, quarantine_path: str | None = None):
     bad = filings.quarantine(_messages(spark, root))
     path = quarantine_path or fresh_folder(spark, "quarantine")
     bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("msg_seq", "ingest_ts", "reason", "raw")
+    return spark.read.schema(QUARANTINE).parquet(path)
 
 
 def land_filings(spark, root, live_path: str | None = None):

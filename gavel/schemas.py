@@ -59,6 +59,14 @@ MESSAGE = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# A message that cannot become a filing, with the reason and its raw bytes.
+QUARANTINE = T.StructType([
+    T.StructField("msg_seq", T.LongType()),
+    T.StructField("ingest_ts", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw", T.BinaryType()),
+])
+
 # Case table header: ten scalars of a filing (no hearing gap, no arrays).
 CASE_HEADER_FIELDS = [
     "case_number", "filing_date", "case_type_id", "court_id", "is_undertrial",

@@ -97,13 +97,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every message decoded into filing columns, with ``is_valid``; invalid ones have NULL fields."""
+def decode_with_reasons(messages: DataFrame) -> DataFrame:
+    """Every message with its raw bytes, its quarantine reason (NULL when valid), ``is_valid`` and
+    the decoded filing columns (NULL for invalid messages): one parse serves both outputs."""
     staged = classify_messages(messages)
     valid = F.col("reason").isNull()
     # Nulling the variant of an invalid message makes every decoded field NULL.
     out = staged.withColumn("_v", F.when(valid, F.col("_v")))
-    return out.select("msg_seq", "ingest_ts", "ingest_date", valid.alias("is_valid"), *_filing_columns("_v"))
+    return out.select("msg_seq", "ingest_ts", "ingest_date", "raw", "reason", valid.alias("is_valid"),
+                      *_filing_columns("_v"))
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Every message decoded into filing columns, with ``is_valid``; invalid ones have NULL fields."""
+    return decode_with_reasons(messages).drop("raw", "reason")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def case_keys(landed: DataFrame, start=0) -> DataFrame:
 
 def surrogate_keys(landed: DataFrame, case_start=0, party_start=None) -> DataFrame:
     """One row per party element (one with NULL party_position for a filing without parties):
-    ingest_date, case_id, party_position, case_key, party_key."""
+    ingest_date, case_id, party_position, case_key, party_key. The starts are the stores' current
+    maxima, as numbers or columns (scalar subqueries)."""
     party_start = case_start if party_start is None else party_start
     keys = case_keys(landed, case_start)
     parties = explode_parties(landed).select("ingest_date", "case_id", "party_position")

@@ -25,10 +25,11 @@ DOCUMENT_STORE = T.StructType(
      T.StructField("position", T.IntegerType())] + DOCUMENT.fields)
 
 
-def _max_key(df: DataFrame | None, column: str) -> int:
+def _max_key(df: DataFrame | None, column: str):
+    """The store's largest key as a scalar subquery (0 for an empty or absent store)."""
     if df is None:
-        return 0
-    return df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+        return F.lit(0).cast("long")
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long")).scalar()
 
 
 def new_filings(landed: DataFrame, cases: DataFrame | None) -> DataFrame:

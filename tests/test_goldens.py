@@ -136,3 +136,17 @@ def test_numbering_is_exact_with_a_hot_group(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     keys = number_within(df, [], ["id"], "k", start=40).agg(F.min("k"), F.max("k"), F.countDistinct("k")).first()
     assert tuple(keys) == (41, 50040, 50000)
+
+
+def test_docket_positions_agree_between_paths(spark):
+    from gavel.operators import docket
+    from gavel.operators.hearings import schedule_snapshot
+    from gavel.sources import tables as T
+    from .conftest import data_dir
+    root = data_dir("odd")
+    snap = schedule_snapshot(T.hearing_log(spark, root))
+    labels_ = docket.case_labels(T.case_register(spark, root), T.case_types(spark, root))
+    args = (snap, labels_, T.judges(spark, root), T.courts(spark, root))
+    by_window = docket.docket_rows(*args, dates_within_bound=True)
+    distributed = docket.docket_rows(*args, dates_within_bound=False)
+    assert by_window.exceptAll(distributed).count() == 0 and distributed.exceptAll(by_window).count() == 0

@@ -151,3 +151,18 @@ def test_links_and_documents_share_case_keys(spark):
         assert len(docs) == sum(len(r.documents or []) for r in rows.collect())
     finally:
         keys.unpersist()
+
+
+def test_refresh_marts_rerun_gives_the_same_marts(spark):
+    from gavel.plans import marts
+    root = data_dir("sf0.001")
+    base = _folder("refresh")
+    log, register = T.hearing_log(spark, root), T.case_register(spark, root)
+    day = log.agg(F.max("scheduled_date")).first()[0]
+    first = spark_rows(marts.refresh_marts(log, register, day, base))
+    schedules = spark_rows(spark.read.parquet(f"{base}/schedules"))
+    again = spark_rows(marts.refresh_marts(log, register, day, base))
+    assert first == again and len(first) == 1
+    assert spark_rows(spark.read.parquet(f"{base}/schedules")) == schedules
+    assert spark.read.parquet(f"{base}/cases").count() == register.count()
+    assert store.read_kpi_mart(spark, f"{base}/kpis").count() == 1

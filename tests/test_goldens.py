@@ -150,3 +150,18 @@ def test_docket_positions_agree_between_paths(spark):
     by_window = docket.docket_rows(*args, dates_within_bound=True)
     distributed = docket.docket_rows(*args, dates_within_bound=False)
     assert by_window.exceptAll(distributed).count() == 0 and distributed.exceptAll(by_window).count() == 0
+
+
+def test_numbering_matches_row_number_on_random_shapes(spark):
+    import random
+    from pyspark.sql import Window
+    rng = random.Random(11)
+    for trial in range(3):
+        n_groups = rng.choice([1, 3, 40])
+        rows = [(rng.choice([None] + list(range(n_groups))), rng.randint(0, 5), i) for i in range(rng.randint(1, 3000))]
+        df = spark.createDataFrame(rows, "g int, s int, id long").repartition(rng.randint(1, 9))
+        order = [F.col("s").desc(), F.col("id")]
+        want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        for bound in (None, 0, 10 ** 6):
+            got = number_within(df, ["g"], order, "n", max_group_rows=bound)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (trial, bound)

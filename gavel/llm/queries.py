@@ -10,13 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import byte_bpe, exact_dedup, mixing, near_dedup, secret_scan, toxicity, vector_search
+from gavel.llm import byte_bpe, exact_dedup, language_model, mixing, near_dedup, phrase_dedup, secret_scan, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a bigram model; one document in seven is never learned from."""
+    return (language_model.score_corpus(table(spark, folder, "documents"))
+            .select("doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", "score"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; one labelled document in five is kept out of training."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -38,6 +45,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
 
 
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one has."""
+    return (phrase_dedup.remove_repeated_phrases(table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = (table(spark, folder, "embeddings").where(vector_search.usable(F.col("embedding")))

@@ -28,7 +28,7 @@ Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def packed(values: np.ndarray) -> bytes:
     """Bytes of an array by significance; the upper ones of sorted or small numbers compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:

@@ -68,24 +68,32 @@ def answer_shard(table: pa.Table, answer: Answer) -> pa.Table:
         "numbers", pa.array([packed(reply) for reply in replies], pa.binary()))
 
 
-def exchange(documents: DataFrame, chunk_size: int, ask: Callable[[Iterator[Block]], Asked], answer: Answer,
-             use: Callable[[Iterator[Block], np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Let every chunk ask about its hashes and then use the answers.
+def chunked(documents: DataFrame, chunk_size: int, id_column: str, text_column: str) -> DataFrame:
+    """id, text and chunk of every document; `chunk_size` neighbouring ids make a chunk."""
+    return documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                            F.floor(F.col(id_column) / chunk_size).alias("chunk"))
 
-    `documents` has id long and text string without NULLs; `chunk_size` ids make a chunk. `ask`
-    gives a chunk's sorted distinct hashes with a number each, `answer` a number for every request
-    of a shard, and `use` gets the chunk again with the answers to its hashes.
+
+def answers(chunks: DataFrame, shards: int, ask: Callable[[Iterator[Block]], Asked], answer: Answer) -> DataFrame:
+    """What the shards reply to each chunk.
+
+    `ask` gives a chunk's sorted distinct hashes with a number each, `answer` a number for every
+    request of a shard.
     """
-    shards = max(1, documents.count() // chunk_size)
-    chunks = documents.withColumn("chunk", F.floor(F.col("id") / chunk_size))
 
     def asking(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         return requests(ask(chunk_blocks(table)), key[0].as_py(), shards)
 
+    return (chunks.groupBy("chunk").applyInArrow(asking, REQUEST)
+            .groupBy("shard").applyInArrow(lambda table: answer_shard(table, answer), REPLY))
+
+
+def with_answers(chunks: DataFrame, replies: DataFrame, use: Callable[[Iterator[Block], np.ndarray], pa.Table],
+                 schema: str) -> DataFrame:
+    """Go through every chunk again with the answers to its hashes, in the order asked."""
+
     def using(texts: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("shard")["numbers"].to_pylist()
         return use(chunk_blocks(texts), np.concatenate([unpacked(row, np.int32) for row in replies] or [np.zeros(0, np.int32)]))
 
-    replies = (chunks.groupBy("chunk").applyInArrow(asking, REQUEST)
-               .groupBy("shard").applyInArrow(lambda table: answer_shard(table, answer), REPLY))
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(using, schema)

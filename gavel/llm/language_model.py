@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.chunk_exchange import exchange, packed, unpacked
+from gavel.llm.chunk_exchange import answers, chunked, packed, unpacked, with_answers
 from gavel.llm.text_blocks import Block, mix, text_blocks, words
 
-CHUNK = 4096
+CHUNK = 3072
 SHARDS = 256
 # The token that ends every document and stands before its first word.
 END = mix(np.array([0x0E4D], np.uint64))[0]
@@ -215,8 +215,8 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
     Counts cover the whole corpus. Every chunk of documents asks for the counts of the words and
     word pairs it contains, builds the trie of those, and searches it for each token.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    total, distinct = vocabulary_size(texts, folds, fold)
+    chunks = chunked(documents, CHUNK, id_column, text_column)
+    total, distinct = vocabulary_size(chunks.select("id", "text"), folds, fold)
 
     def ask(blocks: Iterator[Block]) -> tuple[np.ndarray, np.ndarray]:
         parts = []
@@ -248,6 +248,6 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
             "train_tokens": np.full(len(sizes), total), "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(logs, starts)})
 
-    return (exchange(texts, CHUNK, ask, summed, use,
-                     "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-            .withColumnRenamed("id", id_column))
+    counts = answers(chunks, max(1, documents.count() // CHUNK), ask, summed)
+    return (with_answers(chunks, counts, use, "id long, n_tokens long, n_known long, train_tokens long, "
+                         "base_score double, score double").withColumnRenamed("id", id_column))

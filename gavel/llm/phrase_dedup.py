@@ -8,9 +8,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gavel.llm.chunk_exchange import exchange
+from gavel.llm.chunk_exchange import answers, chunked, with_answers
 from gavel.llm.text_blocks import Block, Words, prefix_sums, run_hashes, words
 
 WINDOW = 13
@@ -131,7 +130,7 @@ def remove_repeated_phrases(documents: DataFrame, size: int = WINDOW, id_column:
                                   "kept_text": pa.array(kept_texts(block, found, removed), pa.binary())}))
         return pa.concat_tables(rows)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return (exchange(texts, CHUNK, lambda blocks: ask_windows(blocks, size), in_earlier_chunk, use,
-                     "id long, n_words long, n_removed long, kept_text binary")
+    chunks = chunked(documents, CHUNK, id_column, text_column)
+    earlier = answers(chunks, max(1, documents.count() // CHUNK), lambda blocks: ask_windows(blocks, size), in_earlier_chunk)
+    return (with_answers(chunks, earlier, use, "id long, n_words long, n_removed long, kept_text binary")
             .withColumnRenamed("id", id_column))

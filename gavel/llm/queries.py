@@ -10,13 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import byte_bpe, exact_dedup, language_model, mixing, near_dedup, phrase_dedup, secret_scan, toxicity, vector_search
+from gavel.llm import byte_bpe, exact_dedup, language_model, mixing, near_dedup, phrase_dedup, secret_scan, suffix_dedup, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice in the corpus."""
+    return (suffix_dedup.remove_repeated_strings(table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a bigram model; one document in seven is never learned from."""
     return (language_model.score_corpus(table(spark, folder, "documents"))

@@ -10,6 +10,7 @@ from functools import cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ STRETCH = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|
 LONG_PIECE = 64
 STEPS = 16
 QUERY_BYTES = 400_000
-KNOWN_STRETCHES = 300_000
+KNOWN_STRETCHES = 500_000
 OUTPUT_BYTES = 8 << 20
 
 # One row per token position: g (position in the batch), w (piece), tok. Each step contracts, in every
@@ -194,7 +195,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             first, size = 0, 0
-            lengths = [len(text) for text in texts.to_pylist()] if len(batch) else []
+            lengths = pc.binary_length(texts).to_pylist()
             for last, length in enumerate(lengths, 1):
                 size += length
                 if size >= OUTPUT_BYTES // 4 or last == len(lengths):

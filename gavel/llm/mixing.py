@@ -87,7 +87,7 @@ def mix_sources(documents: DataFrame, path: Sequence[str], weights: Mapping[Path
                .withColumn("before", F.coalesce(F.sum("inside").over(before), F.lit(0))))
     cut = (buckets.where("before <= rest AND before + inside > rest")
            .select(*path, F.col("bucket").alias("cut_bucket"), "before"))
-    placed = planned.join(cut, path, "left")
+    placed = planned.join(F.broadcast(cut), path, "left")  # a row per leaf at most
     running = Window.partitionBy(*path).orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
     at_cut = (placed.where("bucket = cut_bucket")
               .withColumn("taken", (F.col("before") + F.sum("n_tokens").over(running) <= F.col("rest")).cast("int")))

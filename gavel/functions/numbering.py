@@ -39,22 +39,13 @@ def number_within(
     order: Sequence,
     name: str,
     start: int | Column = 0,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... within each group of ``group`` following ``order``.
 
     ``group`` may be empty for one global sequence (surrogate keys). NULL group values form
-    their own group. With ``max_group_rows``, the largest group is measured first (one small
-    aggregate over ``df``, which should then be a stored table) and, when no group exceeds the
-    bound, a plain window numbers the rows: one task per group is then bounded by measurement.
+    their own group.
     """
     group = list(group)
-    if group and max_group_rows is not None:
-        biggest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-        if biggest <= max_group_rows:
-            w = Window.partitionBy(*group).orderBy(*_sort_cols(order))
-            start_col = start if isinstance(start, Column) else F.lit(start)
-            return df.withColumn(name, start_col + F.row_number().over(w))
     keys = [F.col(g) for g in group] + _sort_cols(order)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
@@ -72,6 +63,10 @@ def number_within(
         w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *group, "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    # Stored, so that the planner knows how small the table is and need not shuffle the rows again.
+    counted = fresh_folder(df.sparkSession, "numbering-counts")
+    offsets.write.parquet(counted)
+    offsets = df.sparkSession.read.schema(offsets.schema).parquet(counted)
     cond = [located["_part"] == offsets["_part"]] + [located[g].eqNullSafe(offsets[g]) for g in group]
     joined = located.join(offsets, on=cond, how="inner")
     start_col = start if isinstance(start, Column) else F.lit(start)

@@ -65,12 +65,15 @@ def _text(c: str, df: DataFrame):
 
 
 def check_unique(tables: dict[str, DataFrame], keys=DECLARED_KEYS) -> DataFrame:
-    """table_name, key_name, key_value, dup_count for key values held by more than one row."""
+    """table_name, key_name, key_value, dup_count for key values held by more than one row.
+
+    NULLs may repeat in a unique column but not in a primary key, where they show as empty text.
+    """
     parts = []
-    for table, cols, _primary in keys:
+    for table, cols, primary in keys:
         df = tables[table]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        dup = (df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("dup_count"))
+        dup = (df.where(F.lit(primary) | present).groupBy(*cols).agg(F.count(F.lit(1)).alias("dup_count"))
                .where(F.col("dup_count") > 1))
         parts.append(dup.select(
             F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_name"),

@@ -195,12 +195,19 @@ def daily_kpis(spark, root):
     return kpis.daily_kpis(T.hearing_log(spark, root), T.case_register(spark, root))
 
 
+def _last_day_kpis(spark, root):
+    """The KPIs of the latest hearing date only."""
+    log = T.hearing_log(spark, root)
+    last = log.where(F.col("scheduled_date") == log.agg(F.max("scheduled_date")).scalar())
+    return kpis.daily_kpis(last, T.case_register(spark, root))
+
+
 def latest_kpis(spark, root):
-    return kpis.latest_kpis(daily_kpis(spark, root))
+    return kpis.latest_kpis(_last_day_kpis(spark, root))
 
 
 def kpi_header(spark, root):
-    return kpis.kpi_header(daily_kpis(spark, root))
+    return kpis.kpi_header(_last_day_kpis(spark, root))
 
 
 # --- hearing history and dashboard ------------------------------------------------------------

@@ -25,6 +25,9 @@ DOCUMENT_STORE = T.StructType(
      T.StructField("position", T.IntegerType())] + DOCUMENT.fields)
 
 
+LOAD = "load"
+
+
 def _max_key(df: DataFrame | None, column: str):
     """The store's largest key as a scalar subquery (0 for an empty or absent store)."""
     if df is None:
@@ -40,16 +43,24 @@ def new_filings(landed: DataFrame, cases: DataFrame | None) -> DataFrame:
 
 
 def write_case_tables(landed: DataFrame, path: str) -> None:
-    """Append Case, Party and Case_Parties rows of filings not stored yet, keys above the maxima."""
+    """Append Case, Party and Case_Parties rows of filings not stored yet, keys above the maxima.
+
+    Each run is a numbered load, and its cases are written last: a load without cases was
+    interrupted, and the next run replaces it.
+    """
     spark = landed.sparkSession
     cases = stored(spark, f"{path}/cases")
     parties = stored(spark, f"{path}/parties")
+    done = 0 if cases is None else cases.agg(F.coalesce(F.max(LOAD), F.lit(0))).first()[0]
+    if parties is not None:
+        parties = parties.where(F.col(LOAD) <= done)
+    load = f"{LOAD}={done + 1}"
     fresh = new_filings(landed, cases)
     keys = intake.surrogate_keys(fresh, _max_key(cases, "case_key"), _max_key(parties, "party_key")).cache()
     try:
-        intake.case_rows(fresh, keys).write.mode("append").parquet(f"{path}/cases")
-        intake.party_rows(fresh, keys).write.mode("append").parquet(f"{path}/parties")
-        intake.case_party_links(keys).write.mode("append").parquet(f"{path}/case_parties")
+        intake.party_rows(fresh, keys).write.mode("overwrite").parquet(f"{path}/parties/{load}")
+        intake.case_party_links(keys).write.mode("overwrite").parquet(f"{path}/case_parties/{load}")
+        intake.case_rows(fresh, keys).write.mode("overwrite").parquet(f"{path}/cases/{load}")
     finally:
         keys.unpersist()
 

@@ -24,8 +24,10 @@ def stored(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.format(fmt).options(**options).load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _day_text(day) -> str:
@@ -57,7 +59,8 @@ def overwrite_schedule_days(rows: DataFrame, path: str) -> None:
 def _triples_once(rows: DataFrame) -> DataFrame:
     """One row per (case_id, scheduled_date, created_at), NULL equal to NULL; which one stays is open."""
     others = [c for c in SCHEDULE_COLUMNS if c not in TRIPLE]
-    return rows.groupBy(*TRIPLE).agg(*[F.first(c).alias(c) for c in others]).select(*SCHEDULE_COLUMNS)
+    kept = rows.groupBy(*TRIPLE).agg(F.first(F.struct(*others)).alias("kept"))
+    return kept.select(*TRIPLE, "kept.*").select(*SCHEDULE_COLUMNS)
 
 
 def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -127,7 +130,9 @@ def mart_kpis(kpis: DataFrame, path: str) -> None:
     if current:
         kept = read_kpi_mart(spark, path).join(rows.select("date"), "date", "left_anti")
         rows = kept.unionByName(rows)
-    rows.repartitionByRange("date").sortWithinPartitions("date").write.parquet(f"{path}/{VERSION}={current + 1}")
+    # an interrupted load may have left its folder behind
+    (rows.repartitionByRange("date").sortWithinPartitions("date")
+     .write.mode("overwrite").parquet(f"{path}/{VERSION}={current + 1}"))
 
 
 def read_kpi_mart(spark: SparkSession, path: str) -> DataFrame:

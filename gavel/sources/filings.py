@@ -77,18 +77,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """One row per message: msg_seq, ingest_ts, ingest_date, raw value, the parsed variant and the reason
     it is rejected (NULL when valid)."""
     text = F.col("value").cast("string")
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = messages.select(
         "msg_seq", "ingest_ts", F.col("value").alias("raw"),
         F.coalesce(F.expr("is_valid_utf8(CAST(value AS STRING))"), F.lit(True)).alias("_utf8"),
         text.alias("_text"),
-    ).withColumn("_v", F.when(F.col("_utf8"), F.expr("try_parse_json(_text)")))
-    # One JSON object: the parse succeeds and the text is braced, so trailing text is rejected too.
-    is_object = F.col("_text").rlike(r"^[ \t\r\n]*\{") & F.col("_text").rlike(r"\}[ \t\r\n]*$")
+    ).withColumn("_list", F.when(F.col("_utf8"), F.expr("try_parse_json(concat('[', _text, ',\"~end~\"]'))")))
+    # The text is one JSON value if it is the first of exactly two elements: the parser itself
+    # ignores what follows a value. The last of repeated field names wins.
+    alone = F.expr("try_variant_get(_list, '$[1]', 'string') = '~end~' AND variant_get(_list, '$[2]') IS NULL")
+    staged = staged.withColumn("_v", F.when(alone, F.expr("variant_get(_list, '$[0]')"))).drop("_list")
+    is_object = F.expr("schema_of_variant(_v) LIKE 'OBJECT%'")
     case_id = F.expr(_field("_v", "$.case_id", "string"))
     reason = (
         F.when(~F.col("_utf8"), F.lit("encoding"))
         .when(F.col("_v").isNull(), F.lit("parse"))
-        .when(F.col("_text").rlike(r"^[ \t\r\n]*\{") & ~is_object, F.lit("parse"))
         .when(~is_object, F.lit("shape"))
         .when(F.coalesce(F.length(case_id), F.lit(0)) == 0, F.lit("no_case_id"))
     )

@@ -162,6 +162,5 @@ def test_numbering_matches_row_number_on_random_shapes(spark):
         df = spark.createDataFrame(rows, "g int, s int, id long").repartition(rng.randint(1, 9))
         order = [F.col("s").desc(), F.col("id")]
         want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-        for bound in (None, 0, 10 ** 6):
-            got = number_within(df, ["g"], order, "n", max_group_rows=bound)
-            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (trial, bound)
+        got = number_within(df, ["g"], order, "n")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, trial

@@ -54,14 +54,16 @@ def random_model(counts: np.ndarray) -> np.ndarray:
     """log P(next | previous) for random strings.
 
     Too few secrets are seen to learn every pair, so transitions are learned between character
-    classes and shared evenly within a class.
+    classes and shared evenly within a class. Half of the model is evenly random, for kinds of
+    secrets that were not seen.
     """
     member = np.full(CODES, len(CLASSES))
     for number, characters in enumerate(CLASSES):
         member[list(characters)] = number
     onehot = np.eye(len(CLASSES) + 1)[member]
     pooled = onehot.T @ counts @ onehot + 10 * onehot.sum(axis=0) / CODES
-    return np.log((pooled / pooled.sum(axis=1, keepdims=True) / onehot.sum(axis=0))[member][:, member])
+    learned = (pooled / pooled.sum(axis=1, keepdims=True) / onehot.sum(axis=0))[member][:, member]
+    return np.log(0.5 * learned + 0.5 / sum(map(len, CLASSES)))
 
 
 def identifier_model(counts: np.ndarray) -> np.ndarray:

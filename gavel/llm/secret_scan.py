@@ -47,7 +47,7 @@ def transitions(strings: list[str]) -> np.ndarray:
 
 
 # Character classes of the random model and their members.
-CLASSES = [range(48, 58), range(65, 91), range(97, 123), map(ord, "+/_=-")]
+CLASSES = [range(48, 58), range(65, 91), range(97, 123), list(b"+/_=-")]
 
 
 def random_model(counts: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ def identifier_model(counts: np.ndarray) -> np.ndarray:
     """log P(next | previous) for ordinary identifiers, smoothed towards each character's share."""
     share = counts.sum(axis=0) + 0.1
     share = share / share.sum()
-    return np.log((counts + 20 * share) / (counts.sum(axis=1, keepdims=True) + 20))
+    return np.log((counts + 500 * share) / (counts.sum(axis=1, keepdims=True) + 500))
 
 
 def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -39,7 +39,6 @@ def order_sketches(labelled: np.ndarray, starts: np.ndarray, sketches: int = SKE
     agree in a sketch if the same two shingles are smallest in both and stand in the same order.
     """
     sizes = np.diff(np.r_[starts, len(labelled)])
-    place = np.arange(len(labelled))
     result = np.empty((len(starts), sketches), np.uint64)
 
     def smallest(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +53,7 @@ def order_sketches(labelled: np.ndarray, starts: np.ndarray, sketches: int = SKE
         second, second_at = smallest(values)
         ordered = first_at < second_at
         left, right = np.where(ordered, first, second), np.where(ordered, second, first)
-        result[:, sketch] = mix(left ^ mix(right + place[sketch : sketch + 1].astype(np.uint64) + np.uint64(1)))
+        result[:, sketch] = mix(left ^ mix(right + np.uint64(sketch + 1)))
     return result
 
 

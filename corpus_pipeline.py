@@ -35,10 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Follow the target weights: documents of short sources repeat, those of long ones are cut to their share."""
+    """Follow the target weights: documents of short sources repeat, those of long ones are cut to their share.
+
+    Rows that repeat an id share one decision.
+    """
     copies = mixing.mix_sources(docs.withColumn("domain", domain(F.col("source"))), ["domain", "lang", "source"],
-                                DOMAIN_WEIGHTS).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+                                DOMAIN_WEIGHTS).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
+    return (docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns))
 
 

@@ -69,9 +69,10 @@ def answer_shard(table: pa.Table, answer: Answer) -> pa.Table:
 
 
 def chunked(documents: DataFrame, chunk_size: int, id_column: str, text_column: str) -> DataFrame:
-    """id, text and chunk of every document; `chunk_size` neighbouring ids make a chunk."""
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-                            F.floor(F.col(id_column) / chunk_size).alias("chunk"))
+    """id, text and chunk of every document that has an id; `chunk_size` neighbouring ids make a chunk."""
+    return documents.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        F.floor(F.col(id_column) / chunk_size).alias("chunk"))
 
 
 def answers(chunks: DataFrame, shards: int, ask: Callable[[Iterator[Block]], Asked], answer: Answer) -> DataFrame:

@@ -210,7 +210,8 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
     its end token: base_score by an add-one unigram model, score by the bigram model, which mixes
     the words seen after each context with a discounted unigram model. Words are runs without white space
     with A-Z in lower case. NULL and empty texts consist of the end token; other columns are not
-    read; ids must be unique.
+    read; rows without an id are left out,
+    and rows that repeat an id are documents of their own.
 
     Counts cover the whole corpus. Every chunk of documents asks for the counts of the words and
     word pairs it contains, builds the trie of those, and searches it for each token.

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.functions.numbering import number_within
 from gavel.llm.components import connected_components
 from gavel.llm.storage import stored
 from gavel.llm.text_blocks import mix, prefix_sums, run_hashes, text_blocks, words
@@ -17,6 +18,7 @@ from gavel.llm.text_blocks import mix, prefix_sums, run_hashes, text_blocks, wor
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
+NEIGHBOURS = 32
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -129,6 +131,65 @@ def similarity(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
     return common / (total - common)
 
 
+def verified(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of ids whose texts are at least `least` similar."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["short_a"].to_pylist(), batch["short_b"].to_pylist(), strict=True)
+            close = pa.array([similarity(shingles_of(a), shingles_of(b), least) >= least for a, b in rows], pa.bool_())
+            yield batch.select(["a", "b"]).filter(close)
+
+    def short(name: str) -> DataFrame:
+        return sketched.select(F.col("id").alias(name), F.col("short").alias(f"short_{name}"))
+
+    return pairs.join(short("a"), "a").join(short("b"), "b").mapInArrow(verify, "a long, b long")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of different ids x and y once, as a < b."""
+    return pairs.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def end_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the smallest and the largest id of every sketch that it shares."""
+    ends = shared.groupBy("number", "sketch").agg(F.array(F.min("id"), F.max("id")).alias("ends"))
+    return ordered_pairs(shared.join(ends, ["number", "sketch"]).select(F.col("id").alias("x"), F.explode("ends").alias("y")))
+
+
+def crowds(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of sketches that several classes share, lined up by their next sketch, so that similar ones are close."""
+    placed = (shared.where("holders > 3").join(classes.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    mixed = (placed.groupBy("number", "sketch").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("number", "sketch"))
+    return number_within(placed.join(mixed, ["number", "sketch"]), ["number", "sketch"], ["following", "id"], "place")
+
+
+def neighbour_pairs(crowd: DataFrame, least: float) -> DataFrame:
+    """Each document with those of other classes among the NEIGHBOURS that follow it in a crowd."""
+    lined = crowd.withColumn("stretch", F.floor(F.col("place") / NEIGHBOURS))
+    later = lined.withColumn("stretch", F.explode(F.array("stretch", F.col("stretch") - 1)))
+    return ordered_pairs(
+        lined.alias("l").join(later.alias("r"), ["number", "sketch", "stretch"])
+        .where((F.col("r.place") > F.col("l.place")) & (F.col("r.place") <= F.col("l.place") + NEIGHBOURS)
+               & (F.col("l.component") != F.col("r.component"))
+               & (F.least("l.shingles", "r.shingles") >= least * F.greatest("l.shingles", "r.shingles")))
+        .select(F.col("l.id").alias("x"), F.col("r.id").alias("y")))
+
+
+def centre_pairs(crowd: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document with the one of its crowd that has the most links, if that is in another class.
+
+    Copies that were each changed in another place are only similar to the text they stem from.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    centres = crowd.join(degrees, "id").groupBy("number", "sketch").agg(
+        F.max_by(F.struct("id", "component"), F.struct("degree", "id")).alias("centre"))
+    return ordered_pairs(crowd.join(centres, ["number", "sketch"]).where("component <> centre.component")
+                         .select(F.col("id").alias("x"), F.col("centre.id").alias("y")))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     least: float = SIMILARITY) -> DataFrame:
     """The class of near copies of every document: `id_column`, class_id, class_size.
@@ -136,42 +197,43 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     Two documents are linked when at least `least` of their five-word shingles align in order; a
     class is everything connected by links and is named by its smallest id. Documents with the same
     words are always one class, so empty and NULL texts are too. Shorter texts than five words only
-    match equal ones. An empty table gives no rows; other columns are not read.
+    match equal ones. Rows without an id are left out. An empty table gives no rows; other columns
+    are not read.
 
     Equal texts collapse to one representative before anything is compared. Representatives that
-    share a sketch are candidates; each is aligned with the smallest and the largest id that share
-    the sketch, never with all of them, so a large class costs a few alignments per member. Two
-    documents at similarity 0.8 share some of the twelve sketches except once in 100,000 pairs, and
-    a crowd of dissimilar texts around them can occupy only a few of those.
+    share one of twelve sketches are candidates, which two documents at similarity 0.8 do except
+    once in 100,000 pairs. Each is first aligned with the two ends of the sketch, which joins large
+    classes at a few alignments per member. Where several classes still share a sketch, neighbours of
+    different classes are aligned, and all with the document that most of its neighbours are near.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    texts = (documents.where(F.col(id_column).isNotNull())
+             .select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
     sketched = stored(texts.mapInArrow(
         sketch_texts, "id long, n_words long, words_hash long, sketches array<long>, short binary"), "sketches")
     same = ["words_hash", "n_words"]
     first = sketched.groupBy(*same).agg(F.min("id").alias("first"))
-    kept = stored(sketched.where("n_words > 0").groupBy(*same)
-                  .agg(F.min(F.struct("id", "sketches")).alias("kept")).select("kept.*"), "representatives")
-    shared = kept.select("id", F.posexplode("sketches").alias("number", "sketch"))
-    ends = (shared.groupBy("number", "sketch").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-            .where("low < high"))
-    met = shared.join(ends, ["number", "sketch"])
-    pairs = stored(met.select(F.col("low").alias("a"), F.col("id").alias("b"))
-                   .union(met.select(F.col("id").alias("a"), F.col("high").alias("b")))
-                   .where("a < b").distinct(), "candidates")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch["short_a"].to_pylist(), batch["short_b"].to_pylist(), strict=True)
-            close = pa.array([similarity(shingles_of(a), shingles_of(b), least) >= least for a, b in rows], pa.bool_())
-            yield batch.select(["a", "b"]).filter(close)
-
-    def short(name: str) -> DataFrame:
-        return sketched.select(F.col("id").alias(name), F.col("short").alias(f"short_{name}"))
-
-    links = pairs.join(short("a"), "a").join(short("b"), "b").mapInArrow(verify, "a long, b long")
-    classes = connected_components(links)
-    named = (first.join(classes.withColumnRenamed("node", "first"), "first", "left")
-             .select(*same, F.coalesce("component", "first").alias("class_id")))
+    kept = stored(sketched.where("n_words > 0").groupBy(*same).agg(F.min(F.struct("id", "sketches")).alias("kept"))
+                  .select("kept.*", F.greatest(F.col("n_words") - SHINGLE + 1, F.lit(1)).alias("shingles")), "representatives")
+    each = kept.select("id", "shingles", "sketches", F.posexplode("sketches").alias("number", "sketch")).select(
+        "id", "shingles", "number", "sketch",
+        F.element_at("sketches", ((F.col("number") + 1) % SKETCHES + 1).cast("int")).alias("following"))
+    holders = each.groupBy("number", "sketch").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stored(each.join(holders, ["number", "sketch"]), "shared-sketches")
+
+    classes = connected_components(verified(stored(end_pairs(shared), "candidates"), sketched, least))
+    crowd = stored(crowds(shared, classes), "crowds")
+    near = stored(verified(stored(neighbour_pairs(crowd, least), "candidates"), sketched, least), "links")
+    links = near.union(verified(stored(centre_pairs(crowd, near), "candidates"), sketched, least))
+    known = named_by(first.select(*same, F.col("first").alias("class_id")), classes)
+    for side in ("a", "b"):  # from here on, links between classes
+        links = named_by(links.withColumnRenamed(side, "class_id"), classes).withColumnRenamed("class_id", side)
+    named = named_by(known, connected_components(links))
     members = stored(sketched.select("id", *same).join(named, same).select("id", "class_id"), "classes")
     sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return members.join(sizes, "class_id").select(F.col("id").alias(id_column), "class_id", "class_size")
+
+
+def named_by(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Replace class_id by the component it belongs to, if any."""
+    return (rows.join(classes.withColumnRenamed("node", "class_id"), "class_id", "left")
+            .withColumn("class_id", F.coalesce("component", "class_id")).drop("component"))

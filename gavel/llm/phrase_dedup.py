@@ -105,7 +105,8 @@ def remove_repeated_phrases(documents: DataFrame, size: int = WINDOW, id_column:
     Returns one row per input row: `id_column`, n_words, n_removed, kept_text (binary UTF-8, the
     remaining words joined by single spaces). Words are runs without white space, compared as they
     are. Windows are judged on the input texts. NULL, empty and shorter texts lose nothing; other
-    columns are not read; ids must be unique.
+    columns are not read; rows without an id are left out,
+    and rows that repeat an id are documents of their own.
 
     Chunks of documents first find out which of their passages an earlier chunk has. The confirmed
     ones are compiled into one automaton per block of documents, and streaming the block through it

@@ -152,7 +152,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
     Returns one row per input row: `id_column`, n_bytes, n_removed, n_spans (separate removed runs),
     kept_text (binary, the remaining bytes). Matches stay within documents and may overlap; all
     strings are judged on the input texts, so both sides of a repeat go. NULL, empty and shorter
-    texts lose nothing; other columns are not read; ids must be unique.
+    texts lose nothing; other columns are not read; rows without an id are left out,
+    and rows that repeat an id are documents of their own.
 
     Windows of a text are cut into stretches by an anchor that equal windows share. Stretches whose
     anchor occurs only once are out at once. Of the others every different one travels once to the

@@ -69,12 +69,13 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
     Both inputs have vec_id long and vector array<long>; ids are unique within each. Returns
     query_id, rank (from 1), vec_id, score; equal scores rank by smaller vec_id. Components missing
     at the end of a shorter vector count as zero. With fewer candidates than k all are returned;
-    no queries or no candidates give no rows. Scores are exact while they fit 64 bits.
+    no queries or no candidates give no rows; vectors without an id take no part. Scores are exact while they fit 64 bits.
 
     Queries and candidates are dealt into blocks of bounded size by a hash of the id, and every
     query block meets every candidate block in a task of its own. A row travels once per block of
     the other side, which is small next to the thousands of products it then takes part in.
     """
+    queries, candidates = queries.where("vec_id IS NOT NULL"), candidates.where("vec_id IS NOT NULL")
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     candidate_blocks = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
 

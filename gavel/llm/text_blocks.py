@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Word separators: space and the controls 0x09 to 0x0D.
 IS_SPACE = np.zeros(256, dtype=bool)

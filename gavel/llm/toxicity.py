@@ -31,7 +31,7 @@ class Hasher:
     def __call__(self, word: str) -> tuple[int, ...]:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known.clear()
             parts = {f"={word}"} | {word[:size] for size in PREFIXES if len(word) >= size}
             found = tuple(zlib.crc32(part.encode()) % FEATURES for part in parts)

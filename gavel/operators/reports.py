@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import days_between
@@ -45,6 +45,34 @@ def outcome_shares(hearings: DataFrame) -> DataFrame:
     return counts.select("outcome", "count", (F.col("count") / total).alias("share"))
 
 
+def hearing_gaps(hearings: DataFrame, cases: DataFrame) -> DataFrame:
+    """How many days pass between consecutive hearing dates of a case: (case_type_id, gap_days, gap_count).
+
+    Several hearings or planning runs of one date count once, so a case holds at most one row per
+    date when its dates are put in order. Cases that are not on record are left out.
+    """
+    dates = (hearings.where(F.col("scheduled_date").isNotNull() & F.col("created_at").isNotNull())
+             .select("case_id", "scheduled_date").distinct())
+    previous = F.lag("scheduled_date").over(Window.partitionBy("case_id").orderBy("scheduled_date"))
+    gaps = dates.select("case_id", days_between("scheduled_date", previous).alias("gap_days")).where("gap_days IS NOT NULL")
+    per_case = gaps.groupBy("case_id", "gap_days").agg(F.count(F.lit(1)).alias("gaps"))
+    types = cases.select("case_id", "case_type_id").distinct()
+    return per_case.join(types, "case_id").groupBy("case_type_id", "gap_days").agg(F.sum("gaps").alias("gap_count"))
+
+
+def lawyer_caseload(case_lawyers: DataFrame, as_of) -> DataFrame:
+    """Cases that each lawyer is on record for in each month: (lawyer_id, month, case_count).
+
+    A lawyer acts from start_date through end_date, or until ``as_of`` if that is earlier or no end
+    is known. A case counts once in every month with at least one such day.
+    """
+    last = F.least(F.coalesce("end_date", F.lit(as_of)), F.lit(as_of))
+    acting = case_lawyers.where(F.col("case_id").isNotNull() & (F.col("start_date") <= last))
+    months = F.sequence(F.trunc("start_date", "month"), last, F.expr("INTERVAL 1 MONTH"))
+    return (acting.select("lawyer_id", "case_id", F.explode(months).alias("month"))
+            .groupBy("lawyer_id", "month").agg(F.count_distinct("case_id").alias("case_count")))
+
+
 def _delay_histogram(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     """(case_type_id, delay_days, rows): delays are whole days, so the histogram is far smaller than
     the hearing history and every later step works on it instead of on the rows."""
@@ -97,6 +125,25 @@ WHERE scheduled_date >= (SELECT max(scheduled_date) FROM hearing_log) - 30
 GROUP BY scheduled_date, judge_id
 """
 
+HEARING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT case_id, scheduled_date FROM hearing_log
+           WHERE scheduled_date IS NOT NULL AND created_at IS NOT NULL),
+g AS (SELECT case_id, CAST(scheduled_date - lag(scheduled_date) OVER (PARTITION BY case_id ORDER BY scheduled_date) AS INTEGER)
+        AS gap_days FROM d)
+SELECT c.case_type_id, g.gap_days, count(*) AS gap_count
+FROM g JOIN (SELECT DISTINCT case_id, case_type_id FROM case_register) c ON c.case_id = g.case_id
+WHERE g.gap_days IS NOT NULL GROUP BY c.case_type_id, g.gap_days
+"""
+
+LAWYER_CASELOAD_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(DATE '1990-01-01', (SELECT max(start_date) FROM case_lawyers), INTERVAL 1 MONTH))
+                       AS DATE) AS month)
+SELECT l.lawyer_id, m.month, count(DISTINCT l.case_id) AS case_count
+FROM case_lawyers l JOIN m ON l.start_date < m.month + INTERVAL 1 MONTH
+  AND coalesce(l.end_date, DATE '9999-01-01') >= greatest(m.month, l.start_date)
+WHERE l.case_id IS NOT NULL GROUP BY l.lawyer_id, m.month
+"""
+
 OUTCOME_COUNTS_SQL = "SELECT outcome, count(*) AS count FROM hearing_log WHERE outcome IS NOT NULL GROUP BY outcome"
 
 OUTCOME_SHARES_SQL = f"SELECT outcome, count, count / sum(count) OVER () AS share FROM ({OUTCOME_COUNTS_SQL})"

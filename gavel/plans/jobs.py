@@ -258,6 +258,17 @@ def delay_by_case_type(spark, root):
     return reports.delay_by_case_type(T.hearing_log(spark, root), T.case_register(spark, root))
 
 
+def hearing_gaps(spark, root):
+    return reports.hearing_gaps(T.hearing_log(spark, root), T.case_register(spark, root))
+
+
+def lawyer_caseload(spark, root, as_of=None):
+    """``as_of`` defaults to the latest start of an appointment on record."""
+    appointments = T.case_lawyers(spark, root)
+    as_of = as_of or appointments.agg(F.max("start_date")).first()[0]
+    return reports.lawyer_caseload(appointments, as_of)
+
+
 def court_distribution(spark, root):
     return reports.court_distribution(T.hearing_log(spark, root))
 

@@ -164,3 +164,17 @@ def test_numbering_matches_row_number_on_random_shapes(spark):
         want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
         got = number_within(df, ["g"], order, "n")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, trial
+
+
+def test_hearing_gaps_and_lawyer_caseload(spark):
+    day = dt.date
+    run = dt.datetime(2026, 4, 1)
+    hearings = spark.createDataFrame([("a", day(2026, 5, d), run) for d in (1, 4, 4, 7)] + [("gone", day(2026, 5, 1), run)],
+                                     "case_id string, scheduled_date date, created_at timestamp")
+    cases = spark.createDataFrame([("a", None), ("b", 1)], "case_id string, case_type_id int")
+    assert [tuple(r) for r in reports.hearing_gaps(hearings, cases).collect()] == [(None, 3, 2)]
+    acting = spark.createDataFrame(
+        [("A", 7, day(2026, 1, 31), day(2026, 2, 1)), ("B", 7, day(2026, 2, 10), None), ("B", 7, day(2026, 3, 1), None),
+         ("C", 7, day(2026, 2, 10), day(2026, 2, 9))], "case_id string, lawyer_id long, start_date date, end_date date")
+    found = reports.lawyer_caseload(acting, day(2026, 3, 5)).orderBy("month").collect()
+    assert [tuple(r) for r in found] == [(7, day(2026, 1, 1), 1), (7, day(2026, 2, 1), 2), (7, day(2026, 3, 1), 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import allocation, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
-from gavel.schemas import LANDED, QUARANTINE, SCHEDULE_COLUMNS
+from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
 from gavel.sinks import store
@@ -19,6 +19,9 @@ from gavel.sources import filings, live_zone, tables as T
 # Look-back of the dashboard's recent-hearings views, in days.
 LOOKBACK_DAYS = 30
 
+# The bulky parts of a filing, which ranking and planning do not read.
+NESTED = ("parties", "documents")
+
 
 def _latest_hearing_date(spark: SparkSession, root: str):
     """Default as-of day of dashboard and store jobs: the latest hearing date on record."""
@@ -37,12 +40,18 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return m
 
 
-def landed(spark: SparkSession, root: str) -> DataFrame:
+def decoded(spark: SparkSession, root: str) -> DataFrame:
+    """The landed filings, decoded as they are read; for jobs that read them once."""
+    return filings.landed_filings(_messages(spark, root))
+
+
+def landed(spark: SparkSession, root: str, without: tuple[str, ...] = ()) -> DataFrame:
     """The landed filings, decoded once and kept as a table for the rest of the job (as the
-    planning run reads the live zone rather than the broker)."""
+    planning run reads the live zone rather than the broker), without the columns it does not need."""
     path = fresh_folder(spark, "landed")
-    filings.landed_filings(_messages(spark, root)).write.parquet(path)
-    return spark.read.schema(LANDED).parquet(path)
+    rows = decoded(spark, root).drop(*without)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_filing_stream(spark, root):
@@ -83,7 +92,7 @@ def upsert_case_register(spark, root, target: str | None = None):
 
 
 def case_header(spark, root):
-    return intake.case_header(landed(spark, root))
+    return intake.case_header(decoded(spark, root))
 
 
 def surrogate_keys(spark, root, start: int = 0):
@@ -91,7 +100,7 @@ def surrogate_keys(spark, root, start: int = 0):
 
 
 def explode_parties(spark, root):
-    return intake.explode_parties(landed(spark, root))
+    return intake.explode_parties(decoded(spark, root))
 
 
 def case_party_links(spark, root):
@@ -108,7 +117,6 @@ def write_case_tables(spark, root, store_path: str | None = None):
     path = store_path or fresh_folder(spark, "case-store")
     rows = landed(spark, root)
     case_store.write_case_tables(rows, path)
-    case_store.write_case_tables(rows, path)  # a rerun adds nothing
     return case_store.read_cases(spark, path)
 
 
@@ -117,7 +125,6 @@ def write_case_documents(spark, root, store_path: str | None = None, fmt: str =
     path = store_path or fresh_folder(spark, "document-store")
     rows = landed(spark, root)
     case_store.write_case_documents(rows, path, fmt)
-    case_store.write_case_documents(rows, path, fmt)  # a rerun adds nothing
     return case_store.read_documents(spark, path, fmt)
 
 
@@ -138,11 +145,11 @@ def priority_score(spark, root):
 
 
 def priority_queue(spark, root):
-    return priority.priority_queue(landed(spark, root))
+    return priority.priority_queue(landed(spark, root, NESTED))
 
 
 def top_priority_per_day(spark, root, k: int = 10):
-    return priority.top_priority_per_day(landed(spark, root), k)
+    return priority.top_priority_per_day(decoded(spark, root), k)
 
 
 # --- KPIs -------------------------------------------------------------------------------------
@@ -354,12 +361,12 @@ def _resources(spark, root):
 
 def allocate_slots(spark, root):
     courts, judges, holidays, leave = _resources(spark, root)
-    return allocation.allocate_slots(landed(spark, root), courts, judges, holidays, leave)
+    return allocation.allocate_slots(landed(spark, root, NESTED), courts, judges, holidays, leave)
 
 
 def assign_judges(spark, root):
     courts, judges, holidays, leave = _resources(spark, root)
-    return allocation.schedule_rows(allocation.allocate(landed(spark, root), courts, judges, holidays, leave))
+    return allocation.schedule_rows(allocation.allocate(landed(spark, root, NESTED), courts, judges, holidays, leave))
 
 
 def placement_status(spark, root):
@@ -375,7 +382,7 @@ def judge_hours(spark, root):
 def labelled_schedule(spark, root):
     from gavel.plans.planning import labelled_schedule as build
     courts, judges, holidays, leave = _resources(spark, root)
-    return build(landed(spark, root), courts, judges, holidays, leave, T.case_types(spark, root))
+    return build(landed(spark, root, NESTED), courts, judges, holidays, leave, T.case_types(spark, root))
 
 
 # --- stores and marts -------------------------------------------------------------------------

@@ -74,7 +74,9 @@ def test_cluster_by_date_files_are_contiguous_and_sorted(spark):
 
 def test_case_tables_rerun_adds_nothing(spark):
     root = data_dir("sf0.001")
-    out = jobs.write_case_tables(spark, root, _folder("cases")).collect()
+    folder = _folder("cases")
+    jobs.write_case_tables(spark, root, folder)
+    out = jobs.write_case_tables(spark, root, folder).collect()
     keys = sorted(r.case_key for r in out)
     assert keys == list(range(1, len(out) + 1))
     assert len(out) == jobs.landed(spark, root).count()
@@ -107,7 +109,9 @@ def test_published_messages_decode_to_the_landed_filings(spark):
 
 def test_document_store_rerun_adds_nothing(spark):
     root = data_dir("sf0.001")
-    out = jobs.write_case_documents(spark, root, _folder("docs"))
+    folder = _folder("docs")
+    jobs.write_case_documents(spark, root, folder)
+    out = jobs.write_case_documents(spark, root, folder)
     assert out.count() == intake.explode_documents(jobs.landed(spark, root)).count()
 
 

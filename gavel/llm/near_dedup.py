@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.numbering import number_within
+from gavel.llm.chunk_exchange import Asked, answers, with_answers
 from gavel.llm.components import connected_components
 from gavel.llm.storage import stored
-from gavel.llm.text_blocks import mix, prefix_sums, run_hashes, text_blocks, words
+from gavel.llm.text_blocks import Block, mix, prefix_sums, run_hashes, text_blocks, words
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
-NEIGHBOURS = 32
+CHUNK = 2048
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -81,16 +81,16 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "short": pa.array([short[a:b] for a, b in zip(edges, edges[1:], strict=False)], pa.binary())})
 
 
-def shingles_of(short: bytes) -> list[int]:
+def shingles_of(short: bytes) -> np.ndarray:
     """Word shingles of one document from the 16 bits kept of each word."""
     values = np.frombuffer(short, "<u2").astype(np.uint64)
     size = min(SHINGLE, len(values))
     if not size:
-        return []
+        return values
     total = np.zeros(len(values) - size + 1, np.uint64)
     for offset in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + values[offset : len(total) + offset] + np.uint64(1)
-    return total.tolist()
+    return total
 
 
 def aligned(a: list[int], b: list[int], band: int) -> int:
@@ -137,7 +137,7 @@ def verified(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["short_a"].to_pylist(), batch["short_b"].to_pylist(), strict=True)
-            close = pa.array([similarity(shingles_of(a), shingles_of(b), least) >= least for a, b in rows], pa.bool_())
+            close = pa.array([similarity(shingles_of(a).tolist(), shingles_of(b).tolist(), least) >= least for a, b in rows], pa.bool_())
             yield batch.select(["a", "b"]).filter(close)
 
     def short(name: str) -> DataFrame:
@@ -157,37 +157,88 @@ def end_pairs(shared: DataFrame) -> DataFrame:
     return ordered_pairs(shared.join(ends, ["number", "sketch"]).select(F.col("id").alias("x"), F.explode("ends").alias("y")))
 
 
-def crowds(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents of sketches that several classes share, lined up by their next sketch, so that similar ones are close."""
-    placed = (shared.where("holders > 3").join(classes.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    mixed = (placed.groupBy("number", "sketch").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("number", "sketch"))
-    return number_within(placed.join(mixed, ["number", "sketch"]), ["number", "sketch"], ["following", "id"], "place")
+def centre_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document with the one of every sketch that has the most links.
 
+    Copies that were each changed in another place are only similar to the text they stem from.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    centres = shared.join(degrees, "id").groupBy("number", "sketch").agg(F.max_by("id", F.struct("degree", "id")).alias("centre"))
+    return ordered_pairs(shared.join(centres, ["number", "sketch"]).select(F.col("id").alias("x"), F.col("centre").alias("y")))
 
-def neighbour_pairs(crowd: DataFrame, least: float) -> DataFrame:
-    """Each document with those of other classes among the NEIGHBOURS that follow it in a crowd."""
-    lined = crowd.withColumn("stretch", F.floor(F.col("place") / NEIGHBOURS))
-    later = lined.withColumn("stretch", F.explode(F.array("stretch", F.col("stretch") - 1)))
-    return ordered_pairs(
-        lined.alias("l").join(later.alias("r"), ["number", "sketch", "stretch"])
-        .where((F.col("r.place") > F.col("l.place")) & (F.col("r.place") <= F.col("l.place") + NEIGHBOURS)
-               & (F.col("l.component") != F.col("r.component"))
-               & (F.least("l.shingles", "r.shingles") >= least * F.greatest("l.shingles", "r.shingles")))
-        .select(F.col("l.id").alias("x"), F.col("r.id").alias("y")))
 
+def crowded(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of sketches that several classes share: id, component."""
+    placed = (shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", "number", "sketch", F.coalesce("component", "id").alias("component")))
+    mixed = (placed.groupBy("number", "sketch").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("number", "sketch"))
+    return placed.join(mixed, ["number", "sketch"]).select("id", "component").distinct()
 
-def centre_pairs(crowd: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document with the one of its crowd that has the most links, if that is in another class.
 
-    Copies that were each changed in another place are only similar to the text they stem from.
+def rare_shingles(documents: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each document: id, size (all its shingles), shingle, place (0 is the rarest).
+
+    `documents` has id and text, 16 bits of every word. There are so many of each document that two
+    documents which are at least `least` similar have one in common. Those that no other document
+    has are left out.
     """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    centres = crowd.join(degrees, "id").groupBy("number", "sketch").agg(
-        F.max_by(F.struct("id", "component"), F.struct("degree", "id")).alias("centre"))
-    return ordered_pairs(crowd.join(centres, ["number", "sketch"]).where("component <> centre.component")
-                         .select(F.col("id").alias("x"), F.col("centre.id").alias("y")))
+    shards = max(1, documents.count() // CHUNK)
+    chunks = documents.select("id", "text", F.floor(F.col("id") / CHUNK).alias("chunk"))
+
+    def labelled(blocks: Iterator[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, sizes, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for block in blocks:
+            data, edges = block.data.tobytes(), block.offsets.tolist()
+            own = [shingles_of(data[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+            ids.append(block.ids)
+            sizes.append(np.array([len(part) for part in own]))
+            shingles.append(occurrence_labelled(np.concatenate(own), np.repeat(np.arange(len(own)), sizes[-1])))
+        return np.concatenate(ids), np.concatenate(sizes), np.concatenate(shingles)
+
+    def ask(blocks: Iterator[Block]) -> Asked:
+        hashes, counts = np.unique(labelled(blocks)[2], return_counts=True)
+        return hashes, counts.astype(np.int32)
+
+    def total(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        _, place = np.unique(hashes, return_inverse=True)
+        return np.bincount(place, numbers).astype(np.int32)[place]
+
+    def choose(blocks: Iterator[Block], seen: np.ndarray) -> pa.Table:
+        ids, sizes, shingles = labelled(blocks)
+        holders = seen[np.unique(shingles, return_inverse=True)[1]]
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((shingles, holders, document))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        taken = np.flatnonzero((sizes[document] - place >= least * sizes[document] - 1e-6) & (holders[order] > 1))
+        return pa.table({"id": ids[document[taken]], "size": sizes[document[taken]],
+                         "shingle": shingles[order[taken]].view(np.int64), "place": place[taken]})
+
+    return with_answers(chunks, answers(chunks, shards, ask, total), choose, "id long, size long, shingle long, place long")
+
+
+def rare_pairs(crowd: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """All pairs of documents of different classes that can be at least `least` similar.
+
+    Similar documents share one of their rarest shingles, and in the shorter document it is among
+    even fewer. What a crowd has in common is not rare, so its documents only meet over the rest.
+    Classes meet first, by the sizes and places in them, and then their members, so that a large class is
+    never paired with itself.
+    """
+    texts = sketched.join(crowd, "id").select("id", F.col("short").alias("text"))
+    rare = stored(rare_shingles(texts, least).join(crowd, "id"), "rare-shingles")
+    share = least / (1 + least)
+    short = rare.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6).select(
+        "shingle", F.col("component").alias("low"), F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("place").alias("place_x"))
+    long = rare.select(
+        "shingle", F.col("component").alias("high"), F.col("id").alias("y"), F.col("size").alias("size_y"), F.col("place").alias("place_y"))
+    # shingles from the shared one on must suffice for the similarity
+    left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
+    meetings = short.drop("x").distinct().join(long.drop("y").distinct(), "shingle").where(
+        (F.col("low") != F.col("high")) & (F.col("size_x") <= F.col("size_y")) & (F.col("size_x") >= least * F.col("size_y") - 1e-6)
+        & (left >= share * (F.col("size_x") + F.col("size_y")) - 1e-6))
+    return ordered_pairs(meetings.join(short, ["shingle", "low", "size_x", "place_x"])
+                         .join(long, ["shingle", "high", "size_y", "place_y"]).select("x", "y"))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -202,9 +253,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     Equal texts collapse to one representative before anything is compared. Representatives that
     share one of twelve sketches are candidates, which two documents at similarity 0.8 do except
-    once in 100,000 pairs. Each is first aligned with the two ends of the sketch, which joins large
-    classes at a few alignments per member. Where several classes still share a sketch, neighbours of
-    different classes are aligned, and all with the document that most of its neighbours are near.
+    once in 100,000 pairs. Each is first aligned with the two ends of the sketch and with its most
+    linked document, which joins large classes at a few alignments per member. Where several classes
+    still share a sketch, all pairs across classes that share enough rare shingles are aligned.
     """
     texts = (documents.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
@@ -213,17 +264,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     same = ["words_hash", "n_words"]
     first = sketched.groupBy(*same).agg(F.min("id").alias("first"))
     kept = stored(sketched.where("n_words > 0").groupBy(*same).agg(F.min(F.struct("id", "sketches")).alias("kept"))
-                  .select("kept.*", F.greatest(F.col("n_words") - SHINGLE + 1, F.lit(1)).alias("shingles")), "representatives")
-    each = kept.select("id", "shingles", "sketches", F.posexplode("sketches").alias("number", "sketch")).select(
-        "id", "shingles", "number", "sketch",
-        F.element_at("sketches", ((F.col("number") + 1) % SKETCHES + 1).cast("int")).alias("following"))
+                  .select("kept.*"), "representatives")
+    each = kept.select("id", F.posexplode("sketches").alias("number", "sketch"))
     holders = each.groupBy("number", "sketch").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = stored(each.join(holders, ["number", "sketch"]), "shared-sketches")
 
-    classes = connected_components(verified(stored(end_pairs(shared), "candidates"), sketched, least))
-    crowd = stored(crowds(shared, classes), "crowds")
-    near = stored(verified(stored(neighbour_pairs(crowd, least), "candidates"), sketched, least), "links")
-    links = near.union(verified(stored(centre_pairs(crowd, near), "candidates"), sketched, least))
+    ends = stored(end_pairs(shared), "candidates")
+    links = stored(verified(ends, sketched, least), "links")
+    large = shared.where("holders > 3")  # the ends of smaller ones are all their pairs
+    centred = stored(centre_pairs(large, links).join(ends, ["a", "b"], "left_anti"), "candidates")
+    classes = connected_components(links.union(verified(centred, sketched, least)))
+    crowd = stored(crowded(large, classes), "crowds")
+    links = verified(stored(rare_pairs(crowd, sketched, least), "candidates"), sketched, least)
     known = named_by(first.select(*same, F.col("first").alias("class_id")), classes)
     for side in ("a", "b"):  # from here on, links between classes
         links = named_by(links.withColumnRenamed(side, "class_id"), classes).withColumnRenamed("class_id", side)

@@ -15,6 +15,8 @@ from gavel.llm.text_blocks import Block, prefix_sums, run_hashes
 LENGTH = 200
 ANCHOR = 40
 CHUNK = 2048
+# An anchor that stands in more places is crowded: its windows are compared one by one, not in one shard.
+CROWD = 2048
 # Ends each string of a shard; no UTF-8 text has this byte.
 END = 0xFF
 
@@ -134,17 +136,40 @@ def ask_stretches(blocks: Iterator[Block], length: int) -> Asked:
     """How often each anchor and each stretch occurs in a chunk."""
     parts = [side for block in blocks for part in [stretches(block, length)] for side in (part.names, part.places)]
     hashes, counts = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
-    return hashes, np.minimum(counts, 2).astype(np.int32)
+    return hashes, np.minimum(counts, CROWD + 1).astype(np.int32)
 
 
 def occurrences(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """For each request: 2 if the hash occurs more than once at all, plus 1 if no earlier chunk has it."""
+    """For each request: 2 if the hash occurs more than once at all, plus 4 if more than CROWD times, plus 1 if no earlier chunk has it."""
     _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    answer = np.where(np.bincount(place, numbers) > 1, 2, 0).astype(np.int32)[place]
+    total = np.bincount(place, numbers)
+    answer = (np.where(total > 1, 2, 0) + np.where(total > CROWD, 4, 0)).astype(np.int32)[place]
     answer[first] += 1
     return answer
 
 
+def spread(starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """All numbers of the runs that begin at `starts` and are `widths` long, end to end."""
+    return np.repeat(starts - np.cumsum(widths) + widths, widths) + np.arange(widths.sum())
+
+
+def windows_of(block: Block, part: Stretches, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every window in the chosen stretches."""
+    starts = spread(part.first[chosen], part.last[chosen] - part.first[chosen] + 1)
+    return starts, run_hashes(prefix_sums(block.data), starts, starts + length)
+
+
+def repeated_hashes(table: pa.Table) -> pa.Table:
+    """For each chunk those of its window hashes that occur more than once in all."""
+    own = [unpacked(row, np.uint64) for row in table["names"].to_pylist()]
+    _, place = np.unique(np.concatenate(own), return_inverse=True)
+    again = np.bincount(place, table["copies"].combine_chunks().flatten().to_numpy())[place] > 1
+    cuts = np.cumsum([len(row) for row in own])[:-1]
+    return pa.table({"chunk": table["chunk"], "names": pa.array([b""] * len(own), pa.binary()),
+                     "sizes": pa.array([[]] * len(own), pa.list_(pa.int32())), "flags": pa.array([b""] * len(own), pa.binary()),
+                     "windows": pa.array([packed(row[hit]) for row, hit in zip(own, np.split(again, cuts), strict=True)], pa.binary())})
+
+
 def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id",
                             text_column: str = "text") -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
@@ -158,7 +183,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
     Windows of a text are cut into stretches by an anchor that equal windows share. Stretches whose
     anchor occurs only once are out at once. Of the others every different one travels once to the
     shard of its anchor, where a suffix array finds which of its windows occur again; copies of a
-    stretch only count.
+    stretch only count. A frequent passage would bring its surroundings in all documents to one
+    shard; the windows around it are spread by their own hashes instead.
     """
     count = documents.count()
     shards = max(1, count // CHUNK)
@@ -169,10 +195,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
         parts = [(block, stretches(block, length)) for block in blocks]
         asked = np.unique(np.concatenate([side for _, part in parts for side in part[:2]]))
         known: set[int] = set()
+        crowded = [np.zeros(0, np.uint64)]
         rows: dict[int, tuple[list[int], list[int], list[bytes]]] = {}
         for block, part in parts:
             data = block.data.tobytes()
-            again = np.flatnonzero(seen[np.searchsorted(asked, part.anchors)] >= 2)
+            often = seen[np.searchsorted(asked, part.anchors)]
+            crowded.append(windows_of(block, part, np.flatnonzero(often >= 4), length)[1])
+            again = np.flatnonzero((often >= 2) & (often < 4))
             codes = seen[np.searchsorted(asked, part.names[again])]
             targets = part.anchors[again] % np.uint64(4 * shards)
             for name, code, target, first, last in zip(part.names[again].tolist(), codes.tolist(), targets.tolist(),
@@ -183,12 +212,20 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
                     names.append(name)
                     copies.append(2 if code >= 2 else 1)
                     texts.append(data[first : last + length] if code % 2 else b"")
+        # windows go to targets below zero
+        windows, counts = np.unique(np.concatenate(crowded), return_counts=True)
+        targets = (windows % np.uint64(4 * shards)).astype(np.int64)
+        order = np.argsort(targets, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(targets[order])) + 1) if len(order) else []:
+            rows[-1 - int(targets[own[0]])] = (windows[own], np.minimum(counts[own], 2), [])
         return pa.table({"target": pa.array(rows, pa.int64()),
                          "names": pa.array([packed(np.array(row[0], np.uint64)) for row in rows.values()], pa.binary()),
                          "copies": pa.array([row[1] for row in rows.values()], pa.list_(pa.int32())),
                          "texts": pa.array([row[2] for row in rows.values()], pa.list_(pa.binary()))})
 
     def sort(table: pa.Table) -> pa.Table:
+        if table["target"][0].as_py() < 0:
+            return repeated_hashes(table)
         names = [unpacked(row, np.uint64).tolist() for row in table["names"].to_pylist()]
         held: dict[int, tuple[bytes, int]] = {}
         for own, copies, texts in zip(names, table["copies"].to_pylist(), table["texts"].to_pylist(), strict=True):
@@ -198,7 +235,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
         return pa.table({"chunk": table["chunk"], "names": table["names"],
                          "sizes": pa.array([[len(flags[name]) for name in own] for own in names], pa.list_(pa.int32())),
                          "flags": pa.array([np.packbits(np.concatenate([flags[name] for name in own])).tobytes() for own in names],
-                                           pa.binary())})
+                                           pa.binary()),
+                         "windows": pa.array([b""] * len(names), pa.binary())})
 
     def remove(texts: pa.Table, replies: pa.Table) -> pa.Table:
         names = np.concatenate([unpacked(row, np.uint64) for row in replies["names"].to_pylist()] or [np.zeros(0, np.uint64)])
@@ -209,14 +247,18 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
         starts = np.cumsum(sizes) - sizes
         order = np.argsort(names)
         names, starts = names[order], starts[order]
+        crowded = np.sort(np.concatenate([unpacked(row, np.uint64) for row in replies["windows"].to_pylist()] or [names[:0]]))
         rows = []
         for block in chunk_blocks(texts):
             part = stretches(block, length)
             at = np.minimum(np.searchsorted(names, part.names), max(0, len(names) - 1))
             hit = np.flatnonzero(names[at] == part.names) if len(names) else at[:0]
             widths = part.last[hit] - part.first[hit] + 1
-            inside = np.arange(widths.sum()) - np.repeat(np.cumsum(widths) - widths, widths)
-            windows = (np.repeat(part.first[hit], widths) + inside)[flags[np.repeat(starts[at[hit]], widths) + inside] > 0]
+            windows = spread(part.first[hit], widths)[flags[spread(starts[at[hit]], widths)] > 0]
+            if len(crowded):
+                others, hashes = windows_of(block, part, np.setdiff1d(np.arange(len(part.names)), hit), length)
+                same = crowded[np.minimum(np.searchsorted(crowded, hashes), len(crowded) - 1)] == hashes
+                windows = np.r_[windows, others[same]]
             change = np.zeros(len(block.data) + 1, np.int32)
             change[windows] += 1
             change[windows + length] -= 1
@@ -237,7 +279,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
         return table.append_column("chunk", pa.array(np.full(len(table), int(blocks[0].ids[0]) // CHUNK), pa.int64()))
 
     sent = with_answers(chunks, seen, send_chunk, "target long, names binary, copies array<int>, texts array<binary>, chunk long")
-    found = sent.groupBy("target").applyInArrow(sort, "chunk long, names binary, sizes array<int>, flags binary")
+    found = sent.groupBy("target").applyInArrow(sort, "chunk long, names binary, sizes array<int>, flags binary, windows binary")
     return (chunks.groupBy("chunk").cogroup(found.groupBy("chunk"))
             .applyInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept_text binary")
             .withColumnRenamed("id", id_column))

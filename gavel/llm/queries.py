@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import byte_bpe, exact_dedup, language_model, mixing, near_dedup, phrase_dedup, secret_scan, suffix_dedup, toxicity, vector_search
+from gavel.llm import (byte_bpe, decontamination, exact_dedup, language_model, mixing, near_dedup, phrase_dedup, secret_scan,
+                       suffix_dedup, toxicity, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +106,11 @@ def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return (byte_bpe.encode_texts(table(spark, folder, "documents"), ranks)
             .select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in passages of the benchmark, and the items they come from."""
+    found = decontamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters with the Unicode property White_Space, as a regular expression class body.
-WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
-# A stretch between white space never shares a piece with its neighbours, so pieces are looked up by stretch.
-STRETCH = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+# Where a long text may be cut: no piece holds white space after other characters.
+CUT = regex.compile(r"(?<=\S)(?=\s)")
+PART_CHARACTERS = 1 << 20
 
-LONG_PIECE = 64
+# Pieces over WINDOW bytes are encoded in windows that overlap by half.
+WINDOW = 128
 STEPS = 16
 QUERY_BYTES = 400_000
-KNOWN_STRETCHES = 500_000
+# Pieces remembered between blocks, by a rough count of the memory they take.
+KNOWN_BYTES = 100 << 20
+ENTRY_BYTES = 300
 OUTPUT_BYTES = 8 << 20
 
 # One row per token position: g (position in the batch), w (piece), tok. Each step contracts, in every
@@ -49,32 +50,6 @@ WITH RECURSIVE state(step, g, w, tok) AS (
 SELECT * FROM state
 """
 
-# The same for long pieces: a step contracts every pair of the lowest rank, from the left and without
-# overlap. No merge creates a pair of lower rank than its own, so the fixpoint is the same.
-CONTRACT_ALL = f"""
-WITH RECURSIVE state(step, g, w, tok) AS (
-  SELECT 0, g, w, tok FROM start
-  UNION ALL
-  (WITH pairs AS (
-     SELECT *, lead(g) OVER place AS next_g, lead(w) OVER place AS next_w, lead(tok) OVER place AS next_tok
-     FROM state WHERE step < {STEPS} WINDOW place AS (ORDER BY g)),
-   ranked AS MATERIALIZED (
-     SELECT p.*, m.merged FROM pairs p
-     LEFT JOIN merges m ON m.pair = (p.tok::BIGINT << 32 | p.next_tok) AND p.next_w = p.w),
-   best AS MATERIALIZED (SELECT w, min(merged) AS merged FROM ranked WHERE merged IS NOT NULL GROUP BY w),
-   found AS (
-     SELECT r.*, lag(r.next_g) OVER (PARTITION BY r.w ORDER BY r.g) IS DISTINCT FROM r.g AS fresh
-     FROM ranked r JOIN best b ON b.w = r.w AND b.merged = r.merged),
-   numbered AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY w ORDER BY g) AS run FROM found),
-   picked AS MATERIALIZED (
-     SELECT * FROM numbered QUALIFY row_number() OVER (PARTITION BY w, run ORDER BY g) % 2 = 1)
-   SELECT r.step + 1, r.g, r.w, coalesce(p.merged, r.tok)
-   FROM ranked r SEMI JOIN best ON best.w = r.w
-   LEFT JOIN picked p ON p.g = r.g
-   LEFT JOIN picked q ON q.next_g = r.g WHERE q.g IS NULL))
-SELECT * FROM state
-"""
-
 # Bytes of each piece from its tokens, in order.
 DECODE = """
 SELECT p.w, unhex(string_agg(v.bytes, '' ORDER BY p.g)) AS bytes
@@ -102,33 +77,71 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._load("merges", pair=left << 32 | right, merged=merged.astype(np.int32))
         self._load("vocabulary", tok=pa.array(ranks.values(), pa.int32()), bytes=pa.array([t.hex() for t in ranks]))
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.forget()
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+
+    def forget(self) -> None:
+        """Free what has been learned."""
+        self.ids: dict[str, bytes] = {}
+        self.decoded: dict[str, bytes] = {}
+        self.held = 0
+        self.db.sql("CREATE OR REPLACE TABLE start AS SELECT 0 AS g WHERE false")
+        self.db.sql("CREATE OR REPLACE TABLE tokens AS SELECT 0 AS g WHERE false")
 
     def _load(self, name: str, **columns) -> None:
         self.db.register("loaded", pa.table(columns))
         self.db.sql(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM loaded")
         self.db.unregister("loaded")
 
-    def learn(self, stretches: Iterable[str]) -> None:
-        """Encode stretches not met before and keep their token ids and decoded bytes."""
-        parts = {stretch: [piece.encode() for piece in self.split.findall(stretch)] for stretch in stretches}
-        pieces = list(dict.fromkeys(piece for found in parts.values() for piece in found))
-        done = {piece: (self.ranks[piece].to_bytes(4, "little"), piece) for piece in pieces if piece in self.ranks}
-        for long in (False, True):
-            group, size = [], 0
-            for piece in (p for p in pieces if (len(p) > LONG_PIECE) == long and p not in done):
-                group.append(piece)
-                size += len(piece)
-                if size >= QUERY_BYTES:
-                    self._encode(group, CONTRACT_ALL if long else CONTRACT_LEFTMOST, done)
-                    group, size = [], 0
-            if group:
-                self._encode(group, CONTRACT_ALL if long else CONTRACT_LEFTMOST, done)
-        for stretch, found in parts.items():
-            both = [done[piece] for piece in found]
-            self.known[stretch] = b"".join(ids for ids, _ in both), b"".join(text for _, text in both)
-
-    def _encode(self, pieces: list[bytes], contract: str, done: dict[bytes, tuple[bytes, bytes]]) -> None:
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces not met before and keep their token ids and decoded bytes."""
+        texts = [piece.encode() for piece in pieces]
+        whole = {text: self.ranks[text].to_bytes(4, "little") for text in texts if text in self.ranks}
+        long = [text for text in texts if len(text) > WINDOW and text not in whole]
+        windows = {text[start : start + WINDOW]: b"" for text in long for start in self._starts(text)}
+        windows.update((text, b"") for text in texts if len(text) <= WINDOW and text not in whole)
+        for group in _groups(windows):
+            windows.update(zip(group, self._contract(group), strict=True))
+        done = whole | windows | {text: self._stitch(text, windows) for text in long}
+        for group in _groups(dict(zip(texts, pieces, strict=True)).items()):
+            ids = [done[text] for text, _ in group]
+            for (_, piece), own, decoded in zip(group, ids, self._decode(ids), strict=True):
+                self.ids[piece], self.decoded[piece] = own, decoded
+                self.held += ENTRY_BYTES + 6 * len(piece)
+
+    @staticmethod
+    def _starts(text: bytes) -> range:
+        return range(0, max(len(text) - WINDOW // 2, 1), WINDOW // 2)
+
+    def _stitch(self, text: bytes, windows: dict[bytes, bytes]) -> bytes:
+        """Tokens of a piece from those of its windows.
+
+        Whether two tokens can be neighbours depends on these two alone. So where two windows have one token
+        in common, the first may go on as the second does. Windows without one are encoded together.
+        """
+        parts = []
+        begin, ids = 0, np.frombuffer(windows[text[:WINDOW]], "<u4")
+        for start in self._starts(text)[1:]:
+            end = start + WINDOW
+            after = np.frombuffer(windows[text[start:end]], "<u4")
+            while True:
+                own, other = (np.stack([first + np.cumsum(self.lengths[part]), part]) for first, part in ((begin, ids), (start, after)))
+                shared = np.flatnonzero(np.isin(own[0] << 32 | own[1], other[0] << 32 | other[1]))
+                if len(shared) or start == begin:
+                    break
+                start = begin
+                after = np.frombuffer(self._contract([text[start:end]])[0], "<u4")
+            if len(shared):
+                parts.append(ids[: shared[0]])
+                first = int(np.flatnonzero(other[0] == own[0][shared[0]])[0])
+                begin, ids = int(other[0][first] - self.lengths[after[first]]), after[first:]
+            else:
+                begin, ids = start, after
+        return np.concatenate([*parts, ids]).astype("<u4").tobytes()
+
+    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as little-endian unsigned 32-bit integers."""
         sizes = np.array([len(piece) for piece in pieces])
         state = {"g": np.arange(sizes.sum(), dtype=np.int32),
                  "w": np.repeat(np.arange(len(pieces), dtype=np.int32), sizes),
@@ -136,7 +149,7 @@ class Codec:
         ended = []
         while len(state["g"]):
             self._load("start", **state)
-            rows = self.db.sql(contract).to_arrow_table()
+            rows = self.db.sql(CONTRACT_LEFTMOST).to_arrow_table()
             rows = {name: rows.column(name).to_numpy() for name in rows.column_names}
             step = rows.pop("step")
             last = np.zeros(len(pieces), np.int32)
@@ -145,35 +158,58 @@ class Codec:
             going = kept & (step == STEPS)
             ended.append({name: values[kept & ~going] for name, values in rows.items()})
             state = {name: values[going] for name, values in rows.items()}
-        tokens = {name: np.concatenate([part[name] for part in ended]) for name in ("g", "w", "tok")}
-        order = np.argsort(tokens["g"])
-        tokens = {name: values[order] for name, values in tokens.items()}
-        self._load("tokens", **tokens)
-        decoded = self.db.sql(DECODE).to_arrow_table().column("bytes").to_pylist()
-        ids = tokens["tok"].astype("<u4").tobytes()
-        ends = np.cumsum(np.bincount(tokens["w"], minlength=len(pieces))) * 4
-        for piece, begin, end, text in zip(pieces, [0, *ends[:-1].tolist()], ends.tolist(), decoded, strict=True):
-            done[piece] = ids[begin:end], text
+        place, owner, tokens = (np.concatenate([part[name] for part in ended]) for name in ("g", "w", "tok"))
+        ids = tokens[np.argsort(place)].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
+
+    def _decode(self, tokens: list[bytes]) -> list[bytes]:
+        """The bytes that each row of token ids stands for."""
+        ids = np.frombuffer(b"".join(tokens), "<u4")
+        owner = np.repeat(np.arange(len(tokens)), [len(own) // 4 for own in tokens])
+        self._load("tokens", g=np.arange(len(ids)), w=owner, tok=ids.astype(np.int32))
+        return self.db.sql(DECODE).to_arrow_table().column("bytes").to_pylist()
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Token ids (little-endian unsigned 32-bit) and decoded bytes of each text."""
-        found = [STRETCH.findall(text) for text in texts]
-        fresh = {stretch for row in found for stretch in row} - self.known.keys()
-        if fresh and len(self.known) + len(fresh) > KNOWN_STRETCHES:
-            self.known.clear()
-            fresh = {stretch for row in found for stretch in row}
+        found = [self.split.findall(text) for text in texts]
+        met = set().union(*found)
+        fresh = met - self.ids.keys()
+        if self.held > KNOWN_BYTES:
+            # What this block has too is likely to come again.
+            self.ids, self.decoded = ({piece: known[piece] for piece in met - fresh} for known in (self.ids, self.decoded))
+            self.held = sum(ENTRY_BYTES + 6 * len(piece) for piece in self.ids)
         if fresh:
-            self.learn(fresh)
-        result = []
-        for row in found:
-            both = [self.known[stretch] for stretch in row]
-            result.append((b"".join([ids for ids, _ in both]), b"".join([text for _, text in both])))
-        return result
+            self.learn(list(fresh))
+        return [(b"".join(map(self.ids.__getitem__, row)), b"".join(map(self.decoded.__getitem__, row))) for row in found]
+
+    def encode_long(self, text: str) -> tuple[bytes, bytes]:
+        """The same for one text of any length, part by part."""
+        both, begin = [], 0
+        while begin < len(text) or not both:
+            cut = CUT.search(text, begin + PART_CHARACTERS)
+            end = cut.start() if cut else len(text)
+            both += self.encode([text[begin:end]])
+            begin = end
+        return b"".join([ids for ids, _ in both]), b"".join([part for _, part in both])
+
+
+def _groups(pieces: Iterable) -> Iterator[list]:
+    """Pieces, or tuples that start with one, in groups of about QUERY_BYTES."""
+    group, size = [], 0
+    for piece in pieces:
+        group.append(piece)
+        size += len(piece if isinstance(piece, bytes) else piece[0])
+        if size >= QUERY_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 @cache
 def codec(rank_file: bytes, pattern: str) -> Codec:
-    """One codec per process, so that tasks share what it has learned."""
+    """One codec per process, so that its tables are set up once."""
     return Codec(rank_file, pattern)
 
 
@@ -190,21 +226,31 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
     looked up. A text is processed whole, however long.
     """
 
+    def groups(lengths: list[int]) -> Iterator[tuple[int, int]]:
+        """Neighbouring texts of a few megabytes together; a long text is alone."""
+        first, size = 0, 0
+        for place, length in enumerate(lengths):
+            if place > first and size + length > OUTPUT_BYTES // 4:
+                yield first, place
+                first, size = place, 0
+            size += length
+        if lengths:
+            yield first, len(lengths)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks, pattern)
-        for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            first, size = 0, 0
-            lengths = pc.binary_length(texts).to_pylist()
-            for last, length in enumerate(lengths, 1):
-                size += length
-                if size >= OUTPUT_BYTES // 4 or last == len(lengths):
-                    both = own.encode(texts[first:last].to_pylist())
+        try:
+            for batch in batches:
+                ids, texts = batch.column(0), batch.column(1)
+                for first, last in groups(pc.binary_length(texts).to_pylist()):
+                    part = texts[first:last].to_pylist()
+                    both = own.encode(part) if len(part) > 1 else [own.encode_long(part[0])]
                     yield pa.record_batch({
                         "id": ids[first:last], "n_tokens": pa.array([len(tokens) // 4 for tokens, _ in both], pa.int64()),
                         "token_ids": pa.array([tokens for tokens, _ in both], pa.binary()),
                         "decoded": pa.array([text for _, text in both], pa.binary())})
-                    first, size = last, 0
+        finally:
+            own.forget()
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return (rows.mapInArrow(encode, "id long, n_tokens long, token_ids binary, decoded binary")

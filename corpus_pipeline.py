@@ -41,8 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     copies = mixing.mix_sources(docs.withColumn("domain", domain(F.col("source"))), ["domain", "lang", "source"],
                                 DOMAIN_WEIGHTS).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    # The documents stay in one column, so that theirs cannot clash with those of the decisions.
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
+    return (whole.join(copies.where("copies > 0"), F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

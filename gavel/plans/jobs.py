@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import allocation, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
+from gavel.operators import allocation, backlog, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
@@ -385,6 +385,10 @@ def labelled_schedule(spark, root):
     return build(landed(spark, root, NESTED), courts, judges, holidays, leave, T.case_types(spark, root))
 
 
+def plan_backlog(spark, root, from_date=backlog.DEFAULT_FROM, to_date=backlog.DEFAULT_TO):
+    return backlog.plan_backlog(T.case_register(spark, root), *_resources(spark, root), from_date, to_date)
+
+
 # --- stores and marts -------------------------------------------------------------------------
 
 def overwrite_schedule_day(spark, root, day=None, store_path: str | None = None):

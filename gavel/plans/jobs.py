@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import allocation, backlog, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
+from gavel.operators import allocation, backlog, counsel, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
@@ -261,6 +261,10 @@ def judge_conflicts(spark, root):
     return H.judge_conflicts(T.hearing_log(spark, root))
 
 
+def counsel_cause_list(spark, root):
+    return counsel.counsel_cause_list(T.hearing_log(spark, root), T.case_lawyers(spark, root))
+
+
 def delay_by_case_type(spark, root):
     return reports.delay_by_case_type(T.hearing_log(spark, root), T.case_register(spark, root))
 

@@ -400,7 +400,6 @@ def overwrite_schedule_day(spark, root, day=None, store_path: str | None = None)
     path = store_path or fresh_folder(spark, "schedule-store")
     snap = H.schedule_snapshot(T.hearing_log(spark, root))
     store.overwrite_schedule_day(snap, path, day)
-    store.overwrite_schedule_day(snap, path, day)  # a rerun gives the same content
     return store.read_schedule_store(spark, path).where(F.col("scheduled_date") == F.lit(day))
 
 
@@ -409,22 +408,18 @@ def append_schedule_history(spark, root, history_path: str | None = None):
     rows = T.hearing_log(spark, root)
     store.append_schedule_history(rows, path)
     store.append_schedule_history(rows, path)  # the second append adds nothing
-    return store.read_schedule_store(spark, path)
+    return store.read_schedule_history(spark, path)
 
 
 def append_schedule_log(spark, root, log_path: str | None = None):
     path = log_path or fresh_folder(spark, "schedule-log")
-    rows = T.hearing_log(spark, root)
-    store.append_schedule_log(rows, path)
-    store.append_schedule_log(rows, path)  # a rerun logs nothing new
-    return spark.read.parquet(path).select(*store.LOG_COLUMNS)
+    store.append_schedule_log(T.hearing_log(spark, root), path)
+    return store.read_schedule_log(spark, path)
 
 
 def mart_kpis(spark, root, mart_path: str | None = None):
     path = mart_path or fresh_folder(spark, "kpi-mart")
-    rows = daily_kpis(spark, root)
-    store.mart_kpis(rows, path)
-    store.mart_kpis(rows, path)  # a rerun replaces the dates it covers
+    store.mart_kpis(daily_kpis(spark, root), path)
     return store.read_kpi_mart(spark, path)
 
 

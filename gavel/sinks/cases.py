@@ -1,7 +1,7 @@
 """The normalised case store (Case, Party, Case_Parties) and the document store.
 
 Appends are replay-safe: filings already stored (by ingest_date and case_id) are skipped, and
-new keys continue above the store's current maximum.
+new keys continue above the store's largest. Each append is a load that readers see whole or not at all.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.operators import intake
+from gavel.schemas import DOCUMENT, LANDED
+from gavel.sinks import loads
 from gavel.sinks.messages import JSON_OPTIONS
-from gavel.schemas import DOCUMENT
-from gavel.sinks.store import stored
 
 CASE_COLUMNS = ["case_key", "case_id", "case_number", "filing_date", "case_type_id", "court_id", "is_undertrial",
                 "vulnerability_index", "urgency_score", "status", "estimated_duration_blocks", "ingest_date",
@@ -24,60 +24,66 @@ DOCUMENT_STORE = T.StructType(
     [T.StructField("case_id", T.StringType()), T.StructField("ingest_date", T.DateType()),
      T.StructField("position", T.IntegerType())] + DOCUMENT.fields)
 
-
-LOAD = "load"
-
-
-def _max_key(df: DataFrame | None, column: str):
-    """The store's largest key as a scalar subquery (0 for an empty or absent store)."""
-    if df is None:
-        return F.lit(0).cast("long")
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long")).scalar()
-
-
-def new_filings(landed: DataFrame, cases: DataFrame | None) -> DataFrame:
-    """Landed filings whose (ingest_date, case_id) the case store does not hold yet."""
-    if cases is None:
-        return landed
-    return landed.join(cases.select("ingest_date", "case_id"), ["ingest_date", "case_id"], "left_anti")
+CASE = T.StructType([T.StructField("case_key", T.LongType())] + [LANDED[name] for name in CASE_COLUMNS[1:]])
+PARTY = T.StructType([T.StructField("party_key", T.LongType()), T.StructField("full_name", T.StringType()),
+                      T.StructField("party_type", T.StringType())])
+CASE_PARTY = T.StructType([T.StructField("case_key", T.LongType()), T.StructField("party_key", T.LongType())])
 
 
 def write_case_tables(landed: DataFrame, path: str) -> None:
-    """Append Case, Party and Case_Parties rows of filings not stored yet, keys above the maxima.
+    """Append Case, Party and Case_Parties rows of filings not stored yet, keys above the largest ones.
 
-    Each run is a numbered load, and its cases are written last: a load without cases was
-    interrupted, and the next run replaces it.
+    Only the arrival days of the new filings are searched for them.
     """
     spark = landed.sparkSession
-    cases = stored(spark, f"{path}/cases")
-    parties = stored(spark, f"{path}/parties")
-    done = 0 if cases is None else cases.agg(F.coalesce(F.max(LOAD), F.lit(0))).first()[0]
-    if parties is not None:
-        parties = parties.where(F.col(LOAD) <= done)
-    load = f"{LOAD}={done + 1}"
-    fresh = new_filings(landed, cases)
-    keys = intake.surrogate_keys(fresh, _max_key(cases, "case_key"), _max_key(parties, "party_key")).cache()
+    done, tops = loads.last_commit(spark, path)
+    fresh = landed
+    if done:
+        known = read_cases(spark, path, loads.days_of(landed, "ingest_date"))
+        fresh = landed.join(known.select("ingest_date", "case_id"), ["ingest_date", "case_id"], "left_anti")
+    starts = {key: tops.get(key, 0) for key in ("case_key", "party_key")}
+    keys = intake.surrogate_keys(fresh, starts["case_key"], starts["party_key"]).cache()
     try:
-        intake.party_rows(fresh, keys).write.mode("overwrite").parquet(f"{path}/parties/{load}")
-        intake.case_party_links(keys).write.mode("overwrite").parquet(f"{path}/case_parties/{load}")
-        intake.case_rows(fresh, keys).write.mode("overwrite").parquet(f"{path}/cases/{load}")
+        loads.write_load(intake.party_rows(fresh, keys), f"{path}/parties", done + 1)
+        loads.write_load(intake.case_party_links(keys), f"{path}/case_parties", done + 1)
+        loads.write_load(intake.case_rows(fresh, keys), f"{path}/cases", done + 1, day="ingest_date")
     finally:
         keys.unpersist()
+    loads.commit(spark, path, done + 1, {
+        "case_key": loads.largest_key(spark, f"{path}/cases", done + 1, "case_key", starts["case_key"]),
+        "party_key": loads.largest_key(spark, f"{path}/parties", done + 1, "party_key", starts["party_key"])})
+
+
+def _read(spark: SparkSession, path: str, table: str, schema: T.StructType, days: loads.Days | None = None) -> DataFrame:
+    return loads.read_loads(spark, f"{path}/{table}", schema, loads.last_commit(spark, path)[0], days)
 
 
-def read_cases(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/cases").select(*CASE_COLUMNS)
+def read_cases(spark: SparkSession, path: str, days: loads.Days | None = None) -> DataFrame:
+    return _read(spark, path, "cases", CASE, days)
+
+
+def read_parties(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, "parties", PARTY)
+
+
+def read_case_parties(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, "case_parties", CASE_PARTY)
 
 
 def write_case_documents(landed: DataFrame, path: str, fmt: str = "json") -> None:
-    """Append one record per filed document not stored yet (by ingest_date, case_id, position)."""
+    """Append one record per filed document not stored yet (by ingest_date, case_id, position).
+
+    Only the months of the new filings' arrival are parsed to compare.
+    """
     spark = landed.sparkSession
+    done, _ = loads.last_commit(spark, path)
     docs = intake.explode_documents(landed)
-    existing = stored(spark, path, DOCUMENT_STORE, fmt, **_options(fmt))
-    if existing is not None:
-        docs = docs.join(existing.select("ingest_date", "case_id", "position"),
-                         ["ingest_date", "case_id", "position"], "left_anti")
-    docs.select(*DOCUMENT_COLUMNS).write.mode("append").format(fmt).options(**_options(fmt)).save(path)
+    if done:
+        key = ["ingest_date", "case_id", "position"]
+        known = read_documents(spark, path, fmt, loads.days_of(landed, "ingest_date"))
+        docs = docs.join(known.select(*key), key, "left_anti")
+    loads.write_load(docs.select(*DOCUMENT_COLUMNS), path, done + 1, day="ingest_date", fmt=fmt, **_options(fmt))
+    loads.commit(spark, path, done + 1)
 
 
 def _options(fmt: str) -> dict:
@@ -85,6 +91,6 @@ def _options(fmt: str) -> dict:
     return JSON_OPTIONS if fmt == "json" else {}
 
 
-def read_documents(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    return (spark.read.schema(DOCUMENT_STORE).format(fmt).options(**_options(fmt)).load(path)
-            .select(*DOCUMENT_COLUMNS))
+def read_documents(spark: SparkSession, path: str, fmt: str = "json", days: loads.Days | None = None) -> DataFrame:
+    done, _ = loads.last_commit(spark, path)
+    return loads.read_loads(spark, path, DOCUMENT_STORE, done, days, fmt, **_options(fmt)).select(*DOCUMENT_COLUMNS)

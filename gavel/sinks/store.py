@@ -9,14 +9,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from gavel.functions.numbering import number_within
 from gavel.schemas import SCHEDULE, SCHEDULE_COLUMNS
+from gavel.sinks import loads
 
 TRIPLE = ["case_id", "scheduled_date", "created_at"]
 LOG_COLUMNS = ["schedule_id", "case_id", "judge_id", "court_id", "scheduled_date", "start_time", "end_time",
                "created_at"]
+LOG = T.StructType([T.StructField("schedule_id", T.LongType())] + [f for f in SCHEDULE.fields if f.name != "outcome"])
 
 
 def stored(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame | None:
@@ -70,29 +73,39 @@ def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def append_schedule_history(rows: DataFrame, path: str) -> None:
-    """Append rows whose (case_id, scheduled_date, created_at) the history does not hold yet."""
+    """Append rows whose (case_id, scheduled_date, created_at) the history does not hold yet.
+
+    Only what the history holds for the days from the first to the last new one is compared.
+    """
     spark = rows.sparkSession
+    done, _ = loads.last_commit(spark, path)
     batch = _triples_once(rows.select(*SCHEDULE_COLUMNS))
-    history = stored(spark, path, SCHEDULE)
-    if history is not None:
-        batch = _not_stored(batch, history)
-    batch.write.mode("append").parquet(path)
+    if done:
+        batch = _not_stored(batch, read_schedule_history(spark, path, loads.days_of(rows, "scheduled_date")))
+    loads.write_load(batch, path, done + 1, day="scheduled_date")
+    loads.commit(spark, path, done + 1)
+
+
+def read_schedule_history(spark: SparkSession, path: str, days: loads.Days | None = None) -> DataFrame:
+    """The complete loads of the history."""
+    return loads.read_loads(spark, path, SCHEDULE, loads.last_commit(spark, path)[0], days).select(*SCHEDULE_COLUMNS)
 
 
 def append_schedule_log(rows: DataFrame, path: str) -> None:
-    """Log rows (seven columns, no outcome) under new schedule ids above the log's maximum."""
+    """Log rows (seven columns, no outcome) under new schedule ids above the log's largest. Stored as the history."""
     spark = rows.sparkSession
+    done, keys = loads.last_commit(spark, path)
     batch = _triples_once(rows.select(*SCHEDULE_COLUMNS)).drop("outcome")
-    log = stored(spark, path)
-    if log is not None:
-        batch = _not_stored(batch, log)
-        batch = batch.withColumn("_top", log.agg(F.coalesce(F.max("schedule_id"), F.lit(0)).cast("long")).scalar())
-    else:
-        batch = batch.withColumn("_top", F.lit(0).cast("long"))
-    numbered = number_within(batch, [], TRIPLE, "_n")
-    out = numbered.select((F.col("_top") + F.col("_n")).cast("long").alias("schedule_id"),
-                          *[c for c in LOG_COLUMNS if c != "schedule_id"])
-    out.write.mode("append").parquet(path)
+    if done:
+        batch = _not_stored(batch, read_schedule_log(spark, path, loads.days_of(rows, "scheduled_date")))
+    top = keys.get("schedule_id", 0)
+    loads.write_load(number_within(batch, [], TRIPLE, "schedule_id", start=top), path, done + 1, day="scheduled_date")
+    loads.commit(spark, path, done + 1, {"schedule_id": loads.largest_key(spark, path, done + 1, "schedule_id", top)})
+
+
+def read_schedule_log(spark: SparkSession, path: str, days: loads.Days | None = None) -> DataFrame:
+    """The complete loads of the log."""
+    return loads.read_loads(spark, path, LOG, loads.last_commit(spark, path)[0], days).select(*LOG_COLUMNS)
 
 
 def cluster_by_date(rows: DataFrame, path: str, column: str = "scheduled_date", tiebreak=()) -> None:
@@ -108,38 +121,29 @@ KPI_COLUMNS = ("fairness_index", "undertrial_percentage", "avg_delay_days", "adj
 VERSION = "version"
 
 
-def _current_version(spark: SparkSession, path: str) -> int:
-    """The newest version number of a versioned table, 0 when none has been written."""
-    versions = stored(spark, path)
-    if versions is None or VERSION not in versions.columns:
-        return 0
-    return versions.agg(F.coalesce(F.max(VERSION), F.lit(0))).first()[0]
-
-
 def mart_kpis(kpis: DataFrame, path: str) -> None:
     """Load dated KPI rows as 32-bit floats; a rerun replaces the rows of the dates it covers.
 
     The mart is a small table (one row per date) kept as numbered versions under ``path``: an
     update reads the current version, drops the dates it brings, adds its rows and writes the
-    next version sorted by date. Readers take the newest version, so a failed update leaves the
-    previous one in place, and the mart is created on first use.
+    next version sorted by date. A version counts once it is committed, so an interrupted update
+    leaves the previous one in place, and the mart is created on first use.
     """
     spark = kpis.sparkSession
     rows = kpis.select(F.col("scheduled_date").alias("date"), *[F.col(c).cast("float").alias(c) for c in KPI_COLUMNS])
-    current = _current_version(spark, path)
+    current, _ = loads.last_commit(spark, path)
     if current:
         kept = read_kpi_mart(spark, path).join(rows.select("date"), "date", "left_anti")
         rows = kept.unionByName(rows)
-    # an interrupted load may have left its folder behind
     (rows.repartitionByRange("date").sortWithinPartitions("date")
      .write.mode("overwrite").parquet(f"{path}/{VERSION}={current + 1}"))
+    loads.commit(spark, path, current + 1)
 
 
 def read_kpi_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the KPI mart."""
-    current = _current_version(spark, path)
-    return (spark.read.parquet(path).where(F.col(VERSION) == F.lit(current))
-            .select(F.col("date").cast("date"), *[F.col(c).cast("float") for c in KPI_COLUMNS]))
+    """The newest complete version of the KPI mart."""
+    columns = ", ".join(["date date", *[f"{c} float" for c in KPI_COLUMNS]])
+    return spark.read.schema(columns).parquet(f"{path}/{VERSION}={loads.last_commit(spark, path)[0]}")
 
 
 def mart_schedules_rows(rows: DataFrame) -> DataFrame:

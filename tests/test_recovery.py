@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators import allocation, integrity, intake
 from gavel.plans import jobs
-from gavel.sinks import cases, store
+from gavel.sinks import cases, loads, store
 from gavel.sources import filings
 from gavel.sources import tables as T
 from gavel.streaming import streams
@@ -63,7 +63,7 @@ def test_interrupted_case_load_is_completed(spark, tmp_path, monkeypatch, broken
     for _ in range(2):
         cases.write_case_tables(landed, str(tmp_path))
     parties = landed.select(F.sum(F.coalesce(F.size("parties"), F.lit(0)))).first()[0]
-    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("cases", "parties", "case_parties")]
+    stored = [read(spark, str(tmp_path)) for read in (cases.read_cases, cases.read_parties, cases.read_case_parties)]
     assert [table.count() for table in stored] == [landed.count(), parties, parties]
 
 
@@ -72,3 +72,51 @@ def test_interrupted_mart_load_is_repeated(spark, tmp_path):
     (tmp_path / "mart" / "version=1").mkdir(parents=True)
     store.mart_kpis(kpis, f"{tmp_path}/mart")
     assert store.read_kpi_mart(spark, f"{tmp_path}/mart").count() == kpis.count()
+
+
+def test_files_of_an_unfinished_load_stay_invisible(spark, tmp_path):
+    root = data_dir("odd")
+    landed = jobs.landed(spark, root).cache()
+    day = landed.agg(F.min("ingest_date")).first()[0]
+    hearings = T.hearing_log(spark, root).where("scheduled_date IS NOT NULL")
+    middle = hearings.agg(F.percentile(F.unix_date("scheduled_date"), F.lit(0.5)).cast("int")).first()[0]
+    early, late = (hearings.where(F.unix_date("scheduled_date") <= middle), hearings.where(F.unix_date("scheduled_date") > middle))
+    paths = {name: f"{tmp_path}/{name}" for name in ("cases", "documents", "history", "log", "kpis")}
+
+    def write(filings, rows):
+        cases.write_case_tables(filings, paths["cases"])
+        cases.write_case_documents(filings, paths["documents"])
+        store.append_schedule_history(rows, paths["history"])
+        store.append_schedule_log(rows, paths["log"])
+        store.mart_kpis(jobs.kpis.daily_kpis(rows, T.case_register(spark, root)), paths["kpis"])
+
+    def counts():
+        return [cases.read_cases(spark, paths["cases"]).count(), cases.read_parties(spark, paths["cases"]).count(),
+                cases.read_case_parties(spark, paths["cases"]).count(), cases.read_documents(spark, paths["documents"]).count(),
+                store.read_schedule_history(spark, paths["history"]).count(), store.read_schedule_log(spark, paths["log"]).count(),
+                store.read_kpi_mart(spark, paths["kpis"]).count()]
+    write(landed.where(F.col("ingest_date") == day), early)
+    before = counts()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads, "commit", lambda *_: None)  # stopped after all files, before the record
+        write(landed, late)
+    assert counts() == before
+    write(landed, late)
+    after = counts()
+    assert all(new > old for new, old in zip(after, before))
+    assert after[0] == landed.count() and after[3] == intake.explode_documents(landed).count()
+    ids = [row[0] for row in store.read_schedule_log(spark, paths["log"]).select("schedule_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_appends_read_only_the_days_they_bring(spark, tmp_path, monkeypatch):
+    rows = T.hearing_log(spark, data_dir("odd")).where("scheduled_date IS NOT NULL")
+    store.append_schedule_history(rows, str(tmp_path))
+    day = rows.agg(F.max("scheduled_date")).first()[0]
+    plans = []
+    write = loads.write_load
+    monkeypatch.setattr(loads, "write_load", lambda batch, *args, **kwargs: (
+        plans.append(batch._jdf.queryExecution().executedPlan().toString()), write(batch, *args, **kwargs)))
+    store.append_schedule_history(rows.where(F.col("scheduled_date") == day), str(tmp_path))
+    filters = [line.split("PartitionFilters: [")[1].split("]")[0] for line in plans[0].splitlines() if str(tmp_path)[:30] in line]
+    assert filters and all("month#" in text for text in filters)

@@ -41,7 +41,9 @@ def test_history_and_log_appends_are_idempotent(spark):
     triples = rows.select("case_id", "scheduled_date", "created_at").distinct().count()
     out = jobs.append_schedule_history(spark, root, _folder("history"))
     assert out.count() == triples
-    log = jobs.append_schedule_log(spark, root, _folder("log")).collect()
+    folder = _folder("log")
+    jobs.append_schedule_log(spark, root, folder)
+    log = jobs.append_schedule_log(spark, root, folder).collect()
     ids = sorted(r.schedule_id for r in log)
     assert len(log) == triples and ids == list(range(1, triples + 1))
 

@@ -38,12 +38,13 @@ def case_keys(landed: DataFrame, start=0) -> DataFrame:
                          "case_key", start=start)
 
 
-def surrogate_keys(landed: DataFrame, case_start=0, party_start=None) -> DataFrame:
+def surrogate_keys(landed: DataFrame, case_start=0, party_start=None, keys: DataFrame | None = None) -> DataFrame:
     """One row per party element (one with NULL party_position for a filing without parties):
     ingest_date, case_id, party_position, case_key, party_key. The starts are the stores' current
-    maxima, as numbers or columns (scalar subqueries)."""
+    maxima, as numbers or columns (scalar subqueries). ``keys`` (ingest_date, case_id, case_key) gives
+    the cases keys they have already."""
     party_start = case_start if party_start is None else party_start
-    keys = case_keys(landed, case_start)
+    keys = case_keys(landed, case_start) if keys is None else keys
     parties = explode_parties(landed).select("ingest_date", "case_id", "party_position")
     party_keys = number_within(parties, [], ["ingest_date", "case_id", "party_position"], "party_key",
                                start=party_start)

@@ -23,7 +23,7 @@ from gavel.schemas import FILING, FILING_SCALARS, LANDED_COLUMNS
 REASONS = ("encoding", "parse", "shape", "no_case_id")
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONED_TIME = r":[0-9]{2}([.][0-9]+)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def _json_type(v: str, path: str) -> str:
@@ -44,10 +44,12 @@ def _field(v: str, path: str, kind: str) -> str:
         return f"CASE WHEN {t} = 'BOOLEAN' THEN variant_get({v}, '{path}', 'boolean') END"
     if kind == "date":
         s = f"variant_get({v}, '{path}', 'string')"
-        return f"CASE WHEN {t} = 'STRING' AND {s} RLIKE '{_DATE_TEXT}' THEN try_cast({s} AS DATE) END"
+        # The length rules out a line break at the end, before which $ matches too.
+        return f"CASE WHEN {t} = 'STRING' AND length({s}) = 10 AND {s} RLIKE '{_DATE_TEXT}' THEN try_cast({s} AS DATE) END"
     if kind == "timestamp":
         s = f"variant_get({v}, '{path}', 'string')"
-        zoned = f"CASE WHEN {s} RLIKE '{_ZONE_SUFFIX}' THEN {s} ELSE concat({s}, 'Z') END"
+        zoned = (f"CASE WHEN {s} RLIKE '{_ZONED_TIME}' THEN {s} WHEN {s} RLIKE '{_DATE_TEXT}' THEN concat({s}, 'T00:00:00Z') "
+                 f"ELSE concat({s}, 'Z') END")
         return f"CASE WHEN {t} = 'STRING' THEN try_cast({zoned} AS TIMESTAMP) END"
     raise ValueError(kind)
 
@@ -82,10 +84,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "msg_seq", "ingest_ts", F.col("value").alias("raw"),
         F.coalesce(F.expr("is_valid_utf8(CAST(value AS STRING))"), F.lit(True)).alias("_utf8"),
         text.alias("_text"),
-    ).withColumn("_list", F.when(F.col("_utf8"), F.expr("try_parse_json(concat('[', _text, ',\"~end~\"]'))")))
+    ).withColumn("_list", F.when(F.col("_utf8"), F.expr("try_parse_json(concat('[', _text, ',\"', md5(_text), '\"]'))")))
     # The text is one JSON value if it is the first of exactly two elements: the parser itself
-    # ignores what follows a value. The last of repeated field names wins.
-    alone = F.expr("try_variant_get(_list, '$[1]', 'string') = '~end~' AND variant_get(_list, '$[2]') IS NULL")
+    # ignores what follows a value. The second is the text's own checksum, which it cannot hold.
+    # The last of repeated field names wins.
+    alone = F.expr("try_variant_get(_list, '$[1]', 'string') = md5(_text) AND variant_get(_list, '$[2]') IS NULL")
     staged = staged.withColumn("_v", F.when(alone, F.expr("variant_get(_list, '$[0]')"))).drop("_list")
     is_object = F.expr("schema_of_variant(_v) LIKE 'OBJECT%'")
     case_id = F.expr(_field("_v", "$.case_id", "string"))

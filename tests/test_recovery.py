@@ -18,7 +18,7 @@ def test_message_texts(spark):
     texts = {
         '{"case_id":"a"}': None, ' {"case_id":"a"} \n': None, '{"case_id":"a","case_id":"b"}': None,
         '{"case_id":"a"} {"case_id":"b"}': "parse", '{"case_id":"a"} junk }': "parse", "42 garbage": "parse",
-        "[1] x": "parse", "": "parse", '{"case_id":"a"}, {"case_id":"b"}': "parse", "42": "shape", "[1]": "shape",
+        '{"case_id":"a"},"~end~"] junk': "parse", "[1] x": "parse", "": "parse", '{"case_id":"a"}, {"case_id":"b"}': "parse", "42": "shape", "[1]": "shape",
         "null": "shape", '"text"': "shape", "{}": "no_case_id", '{"case_id":""}': "no_case_id",
     }
     rows = spark.createDataFrame(list(enumerate(texts)), "msg_seq long, text string").select(
@@ -29,6 +29,24 @@ def test_message_texts(spark):
     assert last.case_id == "b"
 
 
+def test_dates_and_times_of_messages(spark):
+    # Made-up messages; a text without a zone is UTC whatever the zone of the session.
+    texts = ['{"case_id":"a","filing_date":"2026-01-01\\n","documents":[{"uploaded_at":"2026-01-01"}]}',
+             '{"case_id":"a","filing_date":"2026-01-01","documents":[{"uploaded_at":"2026-01-01T05:30:00+05:30"}]}',
+             '{"case_id":"a","filing_date":"2026-1-1","documents":[{"uploaded_at":"2026-01-01T00:00:00"}]}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "msg_seq long, text string").select(
+        "msg_seq", F.timestamp_seconds(F.lit(0)).alias("ingest_ts"), F.col("text").cast("binary").alias("value"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = filings.decode_messages(rows).select(
+            "msg_seq", F.col("filing_date").isNotNull().alias("dated"), F.unix_seconds(F.col("documents")[0]["uploaded_at"]).alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    midnight = 1767225600
+    assert sorted(map(tuple, found)) == [(0, False, midnight), (1, True, midnight), (2, False, midnight)]
+
+
 def test_streams_read_a_table_of_part_files(spark, tmp_path):
     source = data_dir("odd")
     messages = T.filing_messages(spark, source)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import allocation, backlog, counsel, docket, hearings as H, integrity, intake, kpis, labels, priority, reports
+from gavel.operators import allocation, backlog, counsel, docket, hearings as H, integrity, intake, kpis, labels, priority, reports, store_checks
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
@@ -393,6 +393,24 @@ def plan_backlog(spark, root, from_date=backlog.DEFAULT_FROM, to_date=backlog.DE
     return backlog.plan_backlog(T.case_register(spark, root), *_resources(spark, root), from_date, to_date)
 
 
+def check_written_stores(spark, root, stores_path: str | None = None):
+    """Without ``stores_path`` the stores are written first. There, the schedule log lies in ``schedule_log``
+    beside the tables of the case store."""
+    from gavel.sinks import cases as case_store
+    courts, judges, holidays, leave = _resources(spark, root)
+    rows = landed(spark, root, ("documents",))
+    planned = fresh_folder(spark, "planned")
+    allocation.schedule_rows(allocation.allocate(rows, courts, judges, holidays, leave)).write.parquet(planned)
+    schedule = store.read_schedule_store(spark, planned)
+    path = stores_path or fresh_folder(spark, "stores")
+    if not stores_path:
+        case_store.write_case_tables(rows, path)
+        store.append_schedule_log(schedule, f"{path}/schedule_log")
+    return store_checks.check_written_stores(
+        case_store.read_cases(spark, path), case_store.read_parties(spark, path), case_store.read_case_parties(spark, path),
+        store.read_schedule_log(spark, f"{path}/schedule_log"), rows, schedule, judges, courts)
+
+
 # --- stores and marts -------------------------------------------------------------------------
 
 def overwrite_schedule_day(spark, root, day=None, store_path: str | None = None):

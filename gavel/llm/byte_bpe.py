@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
+from threading import Lock, Timer
 
 import duckdb
 import numpy as np
@@ -28,6 +30,8 @@ QUERY_BYTES = 400_000
 # Pieces remembered between blocks, by a rough count of the memory they take.
 KNOWN_BYTES = 100 << 20
 ENTRY_BYTES = 300
+# A process whose tasks have ended frees them after so many seconds, unless it gets another task before.
+IDLE_SECONDS = 5
 OUTPUT_BYTES = 8 << 20
 
 # One row per token position: g (position in the batch), w (piece), tok. Each step contracts, in every
@@ -77,17 +81,27 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._load("merges", pair=left << 32 | right, merged=merged.astype(np.int32))
         self._load("vocabulary", tok=pa.array(ranks.values(), pa.int32()), bytes=pa.array([t.hex() for t in ranks]))
+        self.busy = Lock()
         self.forget()
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
     def forget(self) -> None:
-        """Free what has been learned."""
-        self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, bytes] = {}
-        self.held = 0
-        self.db.sql("CREATE OR REPLACE TABLE start AS SELECT 0 AS g WHERE false")
-        self.db.sql("CREATE OR REPLACE TABLE tokens AS SELECT 0 AS g WHERE false")
+        """Free what has been learned, unless a task is using it."""
+        if self.busy.acquire(blocking=False):
+            self.ids: dict[str, bytes] = {}
+            self.decoded: dict[str, bytes] = {}
+            self.held = 0
+            self.busy.release()
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Hold what has been learned for a task, and for the next one if it starts soon."""
+        with self.busy:
+            yield
+        timer = Timer(IDLE_SECONDS, self.forget)
+        timer.daemon = True
+        timer.start()
 
     def _load(self, name: str, **columns) -> None:
         self.db.register("loaded", pa.table(columns))
@@ -239,7 +253,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks, pattern)
-        try:
+        with own.in_use():
             for batch in batches:
                 ids, texts = batch.column(0), batch.column(1)
                 for first, last in groups(pc.binary_length(texts).to_pylist()):
@@ -249,8 +263,6 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
                         "id": ids[first:last], "n_tokens": pa.array([len(tokens) // 4 for tokens, _ in both], pa.int64()),
                         "token_ids": pa.array([tokens for tokens, _ in both], pa.binary()),
                         "decoded": pa.array([text for _, text in both], pa.binary())})
-        finally:
-            own.forget()
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return (rows.mapInArrow(encode, "id long, n_tokens long, token_ids binary, decoded binary")

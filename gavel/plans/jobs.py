@@ -72,8 +72,10 @@ def land_filings(spark, root, live_path: str | None = None):
 
 
 def scan_live_filings(spark, root, day=None, live_path: str | None = None):
+    """A live zone at ``live_path`` is only read; without one the filings are landed first."""
     path = live_path or fresh_folder(spark, "live")
-    live_zone.land(filings.landed_filings(_messages(spark, root)), path)
+    if not live_path:
+        live_zone.land(filings.landed_filings(_messages(spark, root)), path)
     day = day or live_zone.read_live(spark, path).agg(F.max("ingest_date")).first()[0]
     return live_zone.scan_live_filings(spark, path, day)
 

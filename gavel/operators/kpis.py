@@ -15,6 +15,8 @@ from gavel.schemas import SCHEDULE_COLUMNS
 
 TIMELY_DAYS = 7
 ADJOURNED = "Adjourned"
+# What is added up per date and judge; sums of several loads add up to those of all their hearings.
+SUMS = ["case_count", "rows", "adjourned", "delay_sum", "delay_n", "timely_undertrial"]
 
 
 def _dated(hearings: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def undertrial_total(cases: DataFrame) -> DataFrame:
     return cases.agg(F.count_if(F.col("is_undertrial")).alias("undertrial_cases"))
 
 
-def _per_judge(hearings: DataFrame, cases: DataFrame) -> DataFrame:
+def partial_sums(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     """Hearing rows left-joined to their case, reduced to per (date, judge) partial sums."""
     facts = cases.select("case_id", "filing_date", "is_undertrial")
     rows = _dated(hearings).select("case_id", "judge_id", "scheduled_date", "outcome").join(facts, "case_id", "left")
@@ -97,16 +99,9 @@ def _per_judge(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpis(hearings: DataFrame, cases: DataFrame) -> DataFrame:
-    """The four KPIs, one row per hearing date, in one plan: a two-level aggregation (date and
-    judge, then date) over hearings left-joined to cases, and the undertrial total as a scalar
-    subquery over the register."""
-    per_date = _moments(
-        _per_judge(hearings, cases),
-        extra=[F.sum("rows").alias("rows"), F.sum("adjourned").alias("adjourned"),
-               F.sum("delay_sum").alias("delay_sum"), F.sum("delay_n").alias("delay_n"),
-               F.sum("timely_undertrial").alias("timely_undertrial")],
-    )
+def kpis_of(sums: DataFrame, cases: DataFrame) -> DataFrame:
+    """The KPI record of each date from its partial sums, one row per judge."""
+    per_date = _moments(sums, extra=[F.sum(name).alias(name) for name in SUMS if name != "case_count"])
     total = undertrial_total(cases).scalar()
     return per_date.select(
         "scheduled_date",
@@ -117,6 +112,13 @@ def daily_kpis(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def daily_kpis(hearings: DataFrame, cases: DataFrame) -> DataFrame:
+    """The four KPIs, one row per hearing date, in one plan: a two-level aggregation (date and
+    judge, then date) over hearings left-joined to cases, and the undertrial total as a scalar
+    subquery over the register."""
+    return kpis_of(partial_sums(hearings, cases), cases)
+
+
 def undertrial_percentage(hearings: DataFrame, cases: DataFrame) -> DataFrame:
     return daily_kpis(hearings, cases).select("scheduled_date", "undertrial_percentage")
 

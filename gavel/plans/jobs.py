@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import allocation, backlog, counsel, docket, hearings as H, integrity, intake, kpis, labels, priority, reports, store_checks
+from gavel.operators import (allocation, backlog, counsel, cover, docket, hearings as H, integrity, intake, kpis, labels, pending,
+                             priority, reports, store_checks, versions)
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
@@ -267,6 +268,19 @@ def counsel_cause_list(spark, root):
     return counsel.counsel_cause_list(T.hearing_log(spark, root), T.case_lawyers(spark, root))
 
 
+def hearings_as_planned(spark, root):
+    return versions.hearings_as_planned(T.hearing_log(spark, root), T.case_register(spark, root), decoded(spark, root))
+
+
+def case_backlog(spark, root):
+    return pending.case_backlog(T.case_register(spark, root), T.hearing_log(spark, root))
+
+
+def cover_leave(spark, root):
+    return cover.cover_leave(T.hearing_log(spark, root), T.judges(spark, root), T.judge_leave(spark, root),
+                             T.court_holidays(spark, root))
+
+
 def delay_by_case_type(spark, root):
     return reports.delay_by_case_type(T.hearing_log(spark, root), T.case_register(spark, root))
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import (allocation, backlog, counsel, cover, docket, hearings as H, integrity, intake, kpis, labels, pending,
-                             priority, reports, store_checks, versions)
+from gavel.operators import (allocation, backlog, counsel, cover, docket, families, hearings as H, integrity, intake, kpis, labels,
+                             pending, priority, reports, store_checks, versions)
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
 from gavel.sinks import messages as msg
@@ -276,6 +276,10 @@ def case_backlog(spark, root):
     return pending.case_backlog(T.case_register(spark, root), T.hearing_log(spark, root))
 
 
+def case_families(spark, root):
+    return families.case_families(T.case_register(spark, root))
+
+
 def cover_leave(spark, root):
     return cover.cover_leave(T.hearing_log(spark, root), T.judges(spark, root), T.judge_leave(spark, root),
                              T.court_holidays(spark, root))

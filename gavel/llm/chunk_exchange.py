@@ -90,11 +90,14 @@ def answers(chunks: DataFrame, shards: int, ask: Callable[[Iterator[Block]], Ask
 
 
 def with_answers(chunks: DataFrame, replies: DataFrame, use: Callable[[Iterator[Block], np.ndarray], pa.Table],
-                 schema: str) -> DataFrame:
-    """Go through every chunk again with the answers to its hashes, in the order asked."""
+                 schema: str, kind: type = np.int32) -> DataFrame:
+    """Go through every chunk again with the answers to its hashes, in the order asked.
+
+    `kind` is the type of the numbers that the shards answered with.
+    """
 
     def using(texts: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("shard")["numbers"].to_pylist()
-        return use(chunk_blocks(texts), np.concatenate([unpacked(row, np.int32) for row in replies] or [np.zeros(0, np.int32)]))
+        return use(chunk_blocks(texts), np.concatenate([unpacked(row, kind) for row in replies] or [np.zeros(0, kind)]))
 
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(using, schema)

@@ -113,8 +113,8 @@ class Trie:
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
                  total: int, distinct: int):
         self.size = len(hashes)
-        # one unknown word takes the discounted mass; an empty training set leaves only that word
-        share = np.where(counts > 0, counts - DISCOUNT, max(DISCOUNT * distinct, 1)) / max(total, 1)
+        # The discounted mass goes to unseen words in equal parts, taking it that there are as many of them as seen ones.
+        share = np.where(counts > 0, counts - DISCOUNT, DISCOUNT if distinct else 1) / max(total, 1)
         self.words = EliasFano(hashes)
         self.unigrams = quantised(np.log10(share))
         self.backoffs = quantised(np.log10(np.where(counts > 0, 1 - CONTEXT_SHARE, 1)))
@@ -167,8 +167,7 @@ def counted(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nda
 def summed(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """For each request, the sum of the numbers that came with the same hash."""
     distinct, place = np.unique(hashes, return_inverse=True)
-    totals = np.minimum(np.bincount(place, numbers, len(distinct)), np.iinfo(np.int32).max)
-    return totals.astype(np.int32)[place]
+    return np.bincount(place, numbers, len(distinct)).astype(np.int64)[place]
 
 
 def vocabulary_size(texts: DataFrame, folds: int, fold: int) -> tuple[int, int]:
@@ -208,7 +207,8 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
     Returns one row per input row: `id_column`, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score and score. Both scores are log10 probabilities of the whole text with
     its end token: base_score by an add-one unigram model, score by the bigram model, which mixes
-    the words seen after each context with a discounted unigram model. Words are runs without white space
+    the words seen after each context with a discounted unigram model. A word that was never seen counts
+    as half an occurrence. Words are runs without white space
     with A-Z in lower case. NULL and empty texts consist of the end token; other columns are not
     read; rows without an id are left out,
     and rows that repeat an id are documents of their own.
@@ -236,7 +236,7 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
         pairs, first, pair = np.unique(context * len(vocabulary) + word, return_index=True, return_inverse=True)
         pair_names = pair_hashes(before[first], hashes[first])
         asked = np.unique(np.concatenate([vocabulary, pair_names]))
-        word_counts = counts[np.searchsorted(asked, vocabulary)].astype(np.int64)
+        word_counts = counts[np.searchsorted(asked, vocabulary)]
         pair_counts = counts[np.searchsorted(asked, pair_names)]
         seen = pair_counts > 0
         trie = Trie(vocabulary, word_counts, pairs[seen], pair_counts[seen], total, distinct)
@@ -251,4 +251,4 @@ def score_corpus(documents: DataFrame, folds: int = 7, fold: int = 2, id_column:
 
     counts = answers(chunks, max(1, documents.count() // CHUNK), ask, summed)
     return (with_answers(chunks, counts, use, "id long, n_tokens long, n_known long, train_tokens long, "
-                         "base_score double, score double").withColumnRenamed("id", id_column))
+                         "base_score double, score double", np.int64).withColumnRenamed("id", id_column))

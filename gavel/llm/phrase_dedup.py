@@ -16,6 +16,8 @@ WINDOW = 13
 CHUNK = 2048
 # Words become characters from here on, so that an automaton over text runs over words.
 FIRST_CHARACTER = 0xE000
+# Most words in the phrases of one automaton; there are characters for a million different ones.
+SHARD_WORDS = 500_000
 
 
 def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,19 +60,23 @@ def locate(found: Words, phrases: np.ndarray, owners: np.ndarray, ids: np.ndarra
 
     `phrases` are first words of phrases in this block and `owners` the smallest ids that have them.
     """
-    _, numbers = np.unique(found.hashes, return_inverse=True)
     count = np.diff(found.offsets)
     document = np.repeat(np.arange(len(count)), count)
     # one separator after each document keeps phrases from matching across documents
-    symbols = np.zeros(len(numbers) + len(count), "<u4")
-    place = np.arange(len(numbers)) + document
-    symbols[place] = numbers + FIRST_CHARACTER
-    text = symbols.tobytes().decode("utf-32-le")
-    automaton = ahocorasick.Automaton()
-    for start, owner in zip(place[phrases].tolist(), owners.tolist(), strict=True):
-        automaton.add_word(text[start : start + size], owner)
-    removed = np.zeros(len(numbers) + 1, np.int64)
-    if len(phrases):
+    symbols = np.zeros(len(found.hashes) + len(count), "<u4")
+    place = np.arange(len(found.hashes)) + document
+    removed = np.zeros(len(found.hashes) + 1, np.int64)
+    shard = max(1, SHARD_WORDS // size)
+    for begin in range(0, len(phrases), shard):
+        own = phrases[begin : begin + shard]
+        # words of no phrase in the shard share one character
+        known = np.unique(found.hashes[np.unique(own[:, None] + np.arange(size))])
+        number = np.minimum(np.searchsorted(known, found.hashes), len(known) - 1)
+        symbols[place] = np.where(known[number] == found.hashes, number + 1, 0) + FIRST_CHARACTER
+        text = symbols.tobytes().decode("utf-32-le")
+        automaton = ahocorasick.Automaton()
+        for start, owner in zip(place[own].tolist(), owners[begin : begin + shard].tolist(), strict=True):
+            automaton.add_word(text[start : start + size], owner)
         automaton.make_automaton()
         hits = np.fromiter((value for hit in automaton.iter(text) for value in hit), np.int64).reshape(-1, 2)
         holder = np.searchsorted(found.offsets + np.arange(len(found.offsets)), hits[:, 0], side="right") - 1
@@ -109,8 +115,8 @@ def remove_repeated_phrases(documents: DataFrame, size: int = WINDOW, id_column:
     and rows that repeat an id are documents of their own.
 
     Chunks of documents first find out which of their passages an earlier chunk has. The confirmed
-    ones are compiled into one automaton per block of documents, and streaming the block through it
-    locates every occurrence.
+    ones in a block of documents are compiled into automata of bounded size, and streaming the block through
+    them locates every occurrence.
     """
 
     def use(blocks: Iterator[Block], earlier: np.ndarray) -> pa.Table:

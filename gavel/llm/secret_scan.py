@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -88,9 +89,10 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
             for text in frame["text"]:
                 spans = pattern_spans(text)
                 totals[0] += transitions([secret for *_, secret in spans if secret.isascii()])
-                for start, _, end, _ in reversed(spans):
-                    text = text[:start] + " " + text[end:]
-                totals[1] += transitions(IDENTIFIER.findall(text))
+                # what lies between the secrets
+                ends = [0, *accumulate((end for _, _, end, _ in spans), max)]
+                rest = " ".join(text[end:start] for end, start in zip(ends, [start for start, *_ in spans] + [len(text)], strict=True))
+                totals[1] += transitions(IDENTIFIER.findall(rest))
         kind, previous, following = np.nonzero(totals)
         yield pd.DataFrame({"kind": kind, "previous": previous, "following": following, "n": totals[totals > 0]})
 
@@ -113,10 +115,14 @@ def ratio(model: np.ndarray, string: str) -> float:
 def secret_spans(text: str, model: np.ndarray, threshold: float = THRESHOLD) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets: pattern matches, and other strings that look random."""
     found = [(start, number, end) for start, number, end, _ in pattern_spans(text)]
-    taken = list(found)
+    # Both come in order of their starts: `ended` is the furthest end of the spans that start before the candidate ends.
+    taken, place, ended = list(found), 0, 0
     for match in CANDIDATE.finditer(text):
+        while place < len(taken) and taken[place][0] < match.end():
+            ended = max(ended, taken[place][2])
+            place += 1
         string = match.group()
-        if MIXED.match(string) and not any(start < match.end() and match.start() < end for start, _, end in taken):
+        if ended <= match.start() and MIXED.match(string):
             if ratio(model, string) > threshold:
                 found.append((match.start(), len(PATTERNS), match.end()))
     names = [kind for kind, *_ in PATTERNS] + ["random"]

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 PREFIXES = (4, 5, 6)
+FAINT = 0.01
 
 
 def sentences(text: str) -> list[str]:
@@ -53,15 +54,28 @@ def noisy_or(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray, offse
              ) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each sentence, and of each document that at least one sentence is toxic.
 
-    `weights` ends with the bias; `offsets` cuts the sentences into documents.
+    `weights` ends with the bias; `offsets` cuts the sentences into documents. Sentences without features
+    are never toxic.
     """
     sentence_of = np.repeat(np.arange(len(sizes)), sizes)
     logits = np.bincount(sentence_of, weights[features], len(sizes)) + weights[-1]
-    single = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+    single = np.where(sizes > 0, 1 / (1 + np.exp(-np.clip(logits, -30, 30))), 0)
     clean = np.r_[0.0, np.cumsum(np.log1p(-single))]
     return single, -np.expm1(clean[offsets[1:]] - clean[offsets[:-1]])
 
 
+def judged(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, float]:
+    """Probability of each sentence of a document, and of the document.
+
+    A sentence without any weighted feature is not toxic. In the noisy-or a sentence counts in full if it is
+    likely toxic and hardly if it is far below `FAINT`, so that many ordinary sentences do not add up to a toxic text.
+    """
+    single, _ = noisy_or(weights, features, sizes, np.array([0, len(sizes)]))
+    evidence = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[features] != 0, len(sizes))
+    single = np.where(evidence > 0, single, 0)
+    return single, float(-np.expm1(np.log1p(-single**2 * (1 + FAINT) / (single + FAINT)).sum()))
+
+
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 150, rate: float = 0.1,
         penalty: float = 3e-4, least_documents: int = 10) -> np.ndarray:
     """Weights of the sentence model that best explain the document labels through the noisy-or.
@@ -98,12 +112,13 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: in
 
 
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", sample_rows: int = 6000, longest: int = 20_000) -> np.ndarray:
-    """Train on at most about `sample_rows` labelled documents of at most `longest` bytes.
+          label_column: str = "toxic", sample_rows: int = 6000, sample_bytes: int = 32 << 20) -> np.ndarray:
+    """Train on at most about `sample_rows` labelled documents with together at most `sample_bytes` of text.
 
-    Half of the sample is taken from each class, chosen by a hash of the id. `labels` has
+    Half of the sample is taken from each class, chosen by a hash of the id; beyond `sample_bytes` its longest
+    texts are left out. `labels` has
     `id_column` and `label_column` (0 or 1; NULL labels are not used). Without documents of both
-    classes the model scores everything near zero.
+    classes the model scores everything zero.
     """
     labelled = (labels.where(F.col(label_column).isin(0, 1))
                 .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("label")))
@@ -113,8 +128,11 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
         share = F.when(F.col("label") == label, int(min(1.0, sample_rows / 2 / total) * (1 << 30))).otherwise(share)
     sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = (texts.where(F.octet_length("text") <= longest).join(F.broadcast(sample), "id")
-            .orderBy("id").toPandas())
+    size = F.octet_length("text")
+    shorter = Window.orderBy(size, "id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (texts.where(size <= sample_bytes).join(F.broadcast(sample), "id")
+            .withColumn("bytes", F.sum(size).over(shorter)).where(F.col("bytes") <= sample_bytes)
+            .select("id", "label", "text").orderBy("id").toPandas())
     if rows["label"].nunique() < 2:
         return np.r_[np.zeros(FEATURES), -8.0]
     hasher = Hasher()
@@ -134,9 +152,8 @@ def scorer(weights: np.ndarray) -> Callable[[Column], Column]:
                 if not len(features):
                     rows.append((0.0, None, None))
                     continue
-                single, document = noisy_or(weights, features, sizes, np.array([0, len(sizes)]))
-                single = np.where(sizes > 0, single, 0)
-                rows.append((float(document[0]), sentences(text)[int(single.argmax())], float(single.max())))
+                single, document = judged(weights, features, sizes)
+                rows.append((document, sentences(text)[int(single.argmax())], float(single.max())))
             yield pd.DataFrame(rows, columns=["score", "worst_sentence", "worst_score"])
 
     return lambda text: score(F.coalesce(text, F.lit("")))

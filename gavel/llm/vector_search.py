@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE_BLOCK = 4096
-QUERY_BLOCK = 1024
+CANDIDATE_BLOCK = 8192
+QUERY_BLOCK = 16384
+# Queries of a block that have their dense score arrays at the same time.
+AT_ONCE = 512
 
 
 def usable(vector: Column) -> Column:
@@ -89,7 +91,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFr
     def best(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         if not len(left_rows) or not len(right_rows):
             return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
-        return best_in_block(left_rows, right_rows, k)
+        return pa.concat_tables([best_in_block(left_rows.slice(first, AT_ONCE), right_rows, k)
+                                 for first in range(0, len(left_rows), AT_ONCE)])
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (left.groupBy("candidate_block", "query_block").cogroup(right.groupBy("candidate_block", "query_block"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import (allocation, backlog, counsel, cover, docket, families, hearings as H, integrity, intake, kpis, labels,
+from gavel.operators import (adjournment, allocation, backlog, counsel, cover, docket, families, hearings as H, integrity, intake, kpis, labels,
                              pending, priority, reports, store_checks, versions)
 from gavel.schemas import QUARANTINE, SCHEDULE_COLUMNS
 from gavel.session import fresh_folder
@@ -131,6 +131,14 @@ def write_case_documents(spark, root, store_path: str | None = None, fmt: str =
     return case_store.read_documents(spark, path, fmt)
 
 
+def load_filing_days(spark, root, store_path: str | None = None):
+    """Load the filings that the case stores lack, and count what readers find there of each arrival day."""
+    from gavel.sinks import cases as case_store
+    path = store_path or fresh_folder(spark, "filing-days")
+    case_store.write_case_tables(landed(spark, root), path, documents=True)
+    return case_store.rows_by_day(spark, path)
+
+
 # --- scoring ----------------------------------------------------------------------------------
 
 # Case table columns as the scoring step presents them: the score inputs last.
@@ -285,6 +293,10 @@ def cover_leave(spark, root):
                              T.court_holidays(spark, root))
 
 
+def adjournment_risk(spark, root, as_of=adjournment.DEFAULT_AS_OF):
+    return adjournment.adjournment_risk(T.hearing_log(spark, root), T.case_register(spark, root), as_of)
+
+
 def delay_by_case_type(spark, root):
     return reports.delay_by_case_type(T.hearing_log(spark, root), T.case_register(spark, root))
 

@@ -6,6 +6,8 @@ new keys continue above the store's largest. Each append is a load that readers
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +32,11 @@ PARTY = T.StructType([T.StructField("party_key", T.LongType()), T.StructField("f
 CASE_PARTY = T.StructType([T.StructField("case_key", T.LongType()), T.StructField("party_key", T.LongType())])
 
 
-def write_case_tables(landed: DataFrame, path: str) -> None:
+def write_case_tables(landed: DataFrame, path: str, documents: bool = False) -> None:
     """Append Case, Party and Case_Parties rows of filings not stored yet, keys above the largest ones.
 
-    Only the arrival days of the new filings are searched for them.
+    Only the arrival days of the new filings are searched for them. With `documents`, the filings' documents go
+    into a fourth table, ``documents``, which readers see grow together with the others.
     """
     spark = landed.sparkSession
     done, tops = loads.last_commit(spark, path)
@@ -47,6 +50,9 @@ def write_case_tables(landed: DataFrame, path: str) -> None:
         loads.write_load(intake.party_rows(fresh, keys), f"{path}/parties", done + 1)
         loads.write_load(intake.case_party_links(keys), f"{path}/case_parties", done + 1)
         loads.write_load(intake.case_rows(fresh, keys), f"{path}/cases", done + 1, day="ingest_date")
+        if documents:
+            loads.write_load(intake.explode_documents(fresh).select(*DOCUMENT_COLUMNS), f"{path}/documents", done + 1,
+                             day="ingest_date", fmt="json", **JSON_OPTIONS)
     finally:
         keys.unpersist()
     loads.commit(spark, path, done + 1, {
@@ -70,6 +76,29 @@ def read_case_parties(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, "case_parties", CASE_PARTY)
 
 
+def read_filed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a case store that was written with them."""
+    return loads.read_loads(spark, f"{path}/documents", DOCUMENT_STORE, loads.last_commit(spark, path)[0], fmt="json",
+                            **JSON_OPTIONS).select(*DOCUMENT_COLUMNS)
+
+
+def rows_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """How many cases, parties, case_parties and documents a reader finds of each arrival day (ingest_date).
+
+    Parties and links belong to the day of their case. Each table is reduced to narrow keys before it is joined.
+    """
+    def rows(table: DataFrame, kind: str) -> DataFrame:
+        return table.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(kind))
+
+    cases = read_cases(spark, path).select("case_key", "ingest_date")
+    links = read_case_parties(spark, path).join(cases, "case_key")
+    parties = read_parties(spark, path).select("party_key").join(links, "party_key")
+    kinds = {"cases": cases, "parties": parties, "case_parties": links, "documents": read_filed_documents(spark, path)}
+    found = reduce(DataFrame.unionByName, [rows(table, kind) for kind, table in kinds.items()])
+    return found.groupBy("ingest_date").agg(*[
+        F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(kind) for kind in kinds])
+
+
 def write_case_documents(landed: DataFrame, path: str, fmt: str = "json") -> None:
     """Append one record per filed document not stored yet (by ingest_date, case_id, position).
 

@@ -91,6 +91,7 @@ class Codec:
         if self.busy.acquire(blocking=False):
             self.ids: dict[str, bytes] = {}
             self.decoded: dict[str, bytes] = {}
+            self.met_again: set[str] = set()
             self.held = 0
             self.busy.release()
 
@@ -189,10 +190,12 @@ class Codec:
         found = [self.split.findall(text) for text in texts]
         met = set().union(*found)
         fresh = met - self.ids.keys()
+        self.met_again |= met - fresh
         if self.held > KNOWN_BYTES:
-            # What this block has too is likely to come again.
-            self.ids, self.decoded = ({piece: known[piece] for piece in met - fresh} for known in (self.ids, self.decoded))
+            # Most pieces come once. Those that came again since the last time are likely to do so once more.
+            self.ids, self.decoded = ({piece: known[piece] for piece in self.met_again} for known in (self.ids, self.decoded))
             self.held = sum(ENTRY_BYTES + 6 * len(piece) for piece in self.ids)
+            self.met_again = set()
         if fresh:
             self.learn(list(fresh))
         return [(b"".join(map(self.ids.__getitem__, row)), b"".join(map(self.decoded.__getitem__, row))) for row in found]

@@ -26,6 +26,14 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def test_overlaps_are_found_once_without_a_shuffle_of_pairs(spark):
+    log = booked(spark, ("a", 1, 1, 9, 13), ("b", 1, 1, 10, 14), ("a", 1, 1, 12, 15), ("c", 1, 1, 15, 16), ("d", 1, 1, 62, 70),
+                 ("e", 1, 1, 63, 67), ("f", 1, 1, 66, 99), ("g", 1, 2, 9, 16))
+    found = hearings.court_overlaps(log)
+    assert sorted((r.case_id_a, r.case_id_b) for r in found.collect()) == [("a", "b"), ("d", "e"), ("d", "f"), ("e", "f")]
+    assert "Exchange" not in plan(found).split("SortMergeJoin")[0]
+
+
 def test_the_current_schedule_shuffles_hearings_once(spark):
     log = booked(spark, ("a", 1, 1, 9, 13), ("a", 1, 1, 9, 13), ("b", 1, 1, 9, 10))
     current = hearings.schedule_snapshot(log.union(log.where("case_id = 'b'").withColumn("created_at", F.lit(RUN + dt.timedelta(1)))))

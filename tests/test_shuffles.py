@@ -34,6 +34,14 @@ def test_overlaps_are_found_once_without_a_shuffle_of_pairs(spark):
     assert "Exchange" not in plan(found).split("SortMergeJoin")[0]
 
 
+def test_conflicts_are_found_once_without_a_shuffle_of_pairs(spark):
+    log = booked(spark, ("a", 1, 1, 9, 13), ("b", 1, 2, 10, 14), ("a", 1, 2, 12, 15), ("c", 1, 1, 9, 10), ("d", 2, 3, 9, 15))
+    found = hearings.judge_conflicts(log)
+    assert sorted((r.case_id_a, r.court_a, r.case_id_b, r.court_b) for r in found.collect()) == [
+        ("a", 1, "a", 2), ("a", 1, "b", 2)]
+    assert "Exchange" not in plan(found).split("SortMergeJoin")[0]
+
+
 def test_the_current_schedule_shuffles_hearings_once(spark):
     log = booked(spark, ("a", 1, 1, 9, 13), ("a", 1, 1, 9, 13), ("b", 1, 1, 9, 10))
     current = hearings.schedule_snapshot(log.union(log.where("case_id = 'b'").withColumn("created_at", F.lit(RUN + dt.timedelta(1)))))

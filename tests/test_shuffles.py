@@ -52,3 +52,11 @@ def test_the_current_schedule_shuffles_hearings_once(spark):
 def messages(spark, *case_ids):
     return spark.createDataFrame([(n, 0, RUN, RUN, bytearray(f'{{"case_id": "{case}"}}', "utf-8"))
                                   for n, case in enumerate(case_ids)], MESSAGE)
+
+
+def test_batches_of_one_file_are_decoded_on_all_cores(spark, tmp_path, monkeypatch):
+    decode, tasks = filings.decode_with_reasons, []
+    monkeypatch.setattr(filings, "decode_with_reasons", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or decode(rows))
+    landed = streams.land_batch(messages(spark, *"abc").coalesce(1), 0, f"{tmp_path}/live", f"{tmp_path}/quarantine")
+    assert landed.count() == 3
+    assert tasks == [spark.sparkContext.defaultParallelism]

@@ -49,6 +49,15 @@ def test_the_current_schedule_shuffles_hearings_once(spark):
     assert plan(current).count("Exchange") == 1
 
 
+def test_dockets_are_written_where_their_rows_are(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(DAY, n, f"case {n}", None, "Civil", "J", "C", "09:00:00", "10:00:00") for n in (3, 1, 2)],
+                                 "scheduled_date date, position int, case_id string, case_number string, case_type string, "
+                                 "judge_name string, court_name string, start_time string, end_time string").coalesce(1)
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda *_: 1 / 0)
+    docket.write_dockets(rows, f"{tmp_path}/dockets")
+    assert [r.position for r in docket.read_dockets(spark, f"{tmp_path}/dockets").collect()] == [1, 2, 3]
+
+
 def messages(spark, *case_ids):
     return spark.createDataFrame([(n, 0, RUN, RUN, bytearray(f'{{"case_id": "{case}"}}', "utf-8"))
                                   for n, case in enumerate(case_ids)], MESSAGE)

@@ -144,8 +144,10 @@ def first_arrivals(filings: DataFrame) -> DataFrame:
     redelivered many times sends one row per map task, not every copy. Rows with an ``is_valid``
     column are kept only when valid; that test is applied after the window on purpose: a filter
     on a decoded column would otherwise be pushed down to the scan and parse every message twice.
+    For the same reason cases are grouped by an expression: conditions on case_id, such as those of a
+    later join, then stay above the window.
     """
-    w = Window.partitionBy("ingest_date", "case_id").orderBy("ingest_ts", "msg_seq")
+    w = Window.partitionBy("ingest_date", F.coalesce("case_id", F.lit(""))).orderBy("ingest_ts", "msg_seq")
     keep = F.col("_rn") == 1
     if "is_valid" in filings.columns:
         keep = keep & F.col("is_valid")

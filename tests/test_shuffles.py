@@ -69,3 +69,13 @@ def test_batches_of_one_file_are_decoded_on_all_cores(spark, tmp_path, monkeypat
     landed = streams.land_batch(messages(spark, *"abc").coalesce(1), 0, f"{tmp_path}/live", f"{tmp_path}/quarantine")
     assert landed.count() == 3
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_planned_hearings_parse_each_message_once(spark):
+    spark.conf.set("spark.sql.maxToStringFields", 1000)
+    landed = filings.landed_filings(messages(spark, "a", "a", "b"))
+    found = versions.hearings_as_planned(booked(spark, ("a", 1, 1, 9, 10), ("c", 1, 1, 9, 10)),
+                                         spark.createDataFrame([], CASE_REGISTER), landed)
+    assert sorted((r.case_id, r.version_ts) for r in found.collect()) == [("a", RUN), ("c", None)]
+    assert plan(found).count("VariantExpressionEvalUtils.parseJson") == 1
+    spark.conf.unset("spark.sql.maxToStringFields")

@@ -16,6 +16,8 @@ WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 PREFIXES = (4, 5, 6)
 FAINT = 0.01
+# Training goes over the sample in parts of about so many features, which bounds its working memory.
+PART_FEATURES = 1 << 20
 
 
 def sentences(text: str) -> list[str]:
@@ -47,7 +49,7 @@ def bag(text: str, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
         own = {number for word in set(WORD.findall(sentence.lower())) for number in hasher(word)}
         features.extend(own)
         sizes.append(len(own))
-    return np.array(features, np.int64), np.array(sizes, np.int64)
+    return np.array(features, np.int32), np.array(sizes, np.int32)
 
 
 def noisy_or(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray, offsets: np.ndarray
@@ -76,6 +78,20 @@ def judged(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> tupl
     return single, float(-np.expm1(np.log1p(-single**2 * (1 + FAINT) / (single + FAINT)).sum()))
 
 
+def _parts(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, useful: np.ndarray
+           ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Useful features, sentence sizes, sentences of each document and labels of neighbouring documents."""
+    group, held = [], 0
+    for place, (own, sizes) in enumerate(bags):
+        kept = useful[own]
+        group.append((own[kept], np.bincount(np.repeat(np.arange(len(sizes)), sizes)[kept], minlength=len(sizes)).astype(np.int32)))
+        held += len(group[-1][0])
+        if held >= PART_FEATURES or place == len(bags) - 1:
+            features, sizes = (np.concatenate([part[side] for part in group]) for side in (0, 1))
+            yield features, sizes, np.array([len(part[1]) for part in group]), labels[place + 1 - len(group) : place + 1]
+            group, held = [], 0
+
+
 def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 150, rate: float = 0.1,
         penalty: float = 3e-4, least_documents: int = 10) -> np.ndarray:
     """Weights of the sentence model that best explain the document labels through the noisy-or.
@@ -84,25 +100,23 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: in
     likely each of them is the toxic one. Both classes weigh the same. Features of fewer than
     `least_documents` documents stay out, and `penalty` (L1) keeps only weights that earn their place.
     """
-    seen = np.bincount(np.concatenate([np.unique(own) for own, _ in bags]), minlength=FEATURES)
-    features, sizes = (np.concatenate([part[side] for part in bags]) for side in (0, 1))
-    useful = seen[features] >= least_documents
-    sizes = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[useful], minlength=len(sizes))
-    features = features[useful]
-    offsets = np.r_[0, np.cumsum([len(own) for _, own in bags])]
-    sentence_of = np.repeat(np.arange(len(sizes)), sizes)
-    document_of = np.repeat(np.arange(len(bags)), np.diff(offsets))
-    balance = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
+    seen = np.zeros(FEATURES, np.int64)
+    for own, _ in bags:
+        seen[np.unique(own)] += 1
+    parts = list(_parts(bags, labels, seen >= least_documents))
+    balance = np.array([0.5 / max(1, (1 - labels).sum()), 0.5 / max(1, labels.sum())])
     weights = np.zeros(FEATURES + 1)
     weights[-1] = -4.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        single, document = noisy_or(weights, features, sizes, offsets)
-        document = np.clip(document, 1e-6, 1)
-        # d loss / d logit of a sentence: p * (1 - y / P(document))
-        pull = single * (1 - labels / document)[document_of] * balance[document_of]
-        gradient = np.bincount(features, pull[sentence_of], FEATURES + 1)
-        gradient[-1] = pull.sum()
+        gradient = np.zeros_like(weights)
+        for features, sizes, sentences_of, marks in parts:
+            single, document = noisy_or(weights, features, sizes, np.r_[0, np.cumsum(sentences_of)])
+            document = np.clip(document, 1e-6, 1)
+            # d loss / d logit of a sentence: p * (1 - y / P(document))
+            pull = single * np.repeat((1 - marks / document) * balance[marks], sentences_of)
+            gradient += np.bincount(features, np.repeat(pull, sizes), FEATURES + 1)
+            gradient[-1] += pull.sum()
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         pace = rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)

@@ -157,14 +157,15 @@ def end_pairs(shared: DataFrame) -> DataFrame:
     return ordered_pairs(shared.join(ends, ["number", "sketch"]).select(F.col("id").alias("x"), F.explode("ends").alias("y")))
 
 
-def centre_pairs(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document with the one of every sketch that has the most links.
+def centre_pairs(shared: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each document with the centre of every sketch, whose shingles the most documents have.
 
-    Copies that were each changed in another place are only similar to the text they stem from.
+    Copies that were each changed in another place are only similar to the text they stem from or
+    to those copies that changed least.
     """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    centres = shared.join(degrees, "id").groupBy("number", "sketch").agg(F.max_by("id", F.struct("degree", "id")).alias("centre"))
-    return ordered_pairs(shared.join(centres, ["number", "sketch"]).select(F.col("id").alias("x"), F.col("centre").alias("y")))
+    known = shared.join(rare.select("id", "common").distinct(), "id")
+    centres = known.groupBy("number", "sketch").agg(F.max_by("id", F.struct("common", "id")).alias("centre"))
+    return ordered_pairs(known.join(centres, ["number", "sketch"]).select(F.col("id").alias("x"), F.col("centre").alias("y")))
 
 
 def crowded(shared: DataFrame, classes: DataFrame) -> DataFrame:
@@ -177,11 +178,12 @@ def crowded(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def rare_shingles(documents: DataFrame, least: float) -> DataFrame:
-    """The rarest shingles of each document: id, size (all its shingles), shingle, place (0 is the rarest).
+    """The rarest shingles of each document: id, size (all its shingles), common, shingle, place (0 is the rarest).
 
     `documents` has id and text, 16 bits of every word. There are so many of each document that two
     documents which are at least `least` similar have one in common. Those that no other document
-    has are left out.
+    has are left out. `common` tells how widespread all shingles of the document are: the mean
+    logarithm of the number of documents that have each.
     """
     shards = max(1, documents.count() // CHUNK)
     chunks = documents.select("id", "text", F.floor(F.col("id") / CHUNK).alias("chunk"))
@@ -208,16 +210,17 @@ def rare_shingles(documents: DataFrame, least: float) -> DataFrame:
         ids, sizes, shingles = labelled(blocks)
         holders = seen[np.unique(shingles, return_inverse=True)[1]]
         document = np.repeat(np.arange(len(sizes)), sizes)
+        common = np.bincount(document, np.log(holders), len(sizes)) / sizes
         order = np.lexsort((shingles, holders, document))
         place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         taken = np.flatnonzero((sizes[document] - place >= least * sizes[document] - 1e-6) & (holders[order] > 1))
-        return pa.table({"id": ids[document[taken]], "size": sizes[document[taken]],
+        return pa.table({"id": ids[document[taken]], "size": sizes[document[taken]], "common": common[document[taken]],
                          "shingle": shingles[order[taken]].view(np.int64), "place": place[taken]})
 
-    return with_answers(chunks, answers(chunks, shards, ask, total), choose, "id long, size long, shingle long, place long")
+    return with_answers(chunks, answers(chunks, shards, ask, total), choose, "id long, size long, common double, shingle long, place long")
 
 
-def rare_pairs(crowd: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+def rare_pairs(rare: DataFrame, least: float) -> DataFrame:
     """All pairs of documents of different classes that can be at least `least` similar.
 
     Similar documents share one of their rarest shingles, and in the shorter document it is among
@@ -225,8 +228,6 @@ def rare_pairs(crowd: DataFrame, sketched: DataFrame, least: float) -> DataFrame
     Classes meet first, by the sizes and places in them, and then their members, so that a large class is
     never paired with itself.
     """
-    texts = sketched.join(crowd, "id").select("id", F.col("short").alias("text"))
-    rare = stored(rare_shingles(texts, least).join(crowd, "id"), "rare-shingles")
     share = least / (1 + least)
     short = rare.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6).select(
         "shingle", F.col("component").alias("low"), F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("place").alias("place_x"))
@@ -253,9 +254,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     Equal texts collapse to one representative before anything is compared. Representatives that
     share one of twelve sketches are candidates, which two documents at similarity 0.8 do except
-    once in 100,000 pairs. Each is first aligned with the two ends of the sketch and with its most
-    linked document, which joins large classes at a few alignments per member. Where several classes
-    still share a sketch, all pairs across classes that share enough rare shingles are aligned.
+    once in 100,000 pairs. Each is first aligned with the two ends of the sketch. Where several
+    classes share a sketch, each is also aligned with the document whose shingles are the most
+    common ones, which joins large classes at a few alignments per member. Then all pairs across
+    the remaining classes that share enough rare shingles are aligned.
     """
     texts = (documents.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
@@ -272,10 +274,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ends = stored(end_pairs(shared), "candidates")
     links = stored(verified(ends, sketched, least), "links")
     large = shared.where("holders > 3")  # the ends of smaller ones are all their pairs
-    centred = stored(centre_pairs(large, links).join(ends, ["a", "b"], "left_anti"), "candidates")
+    crowd = stored(crowded(large, connected_components(links)), "crowds")
+    crowd_texts = sketched.join(crowd, "id").select("id", F.col("short").alias("text"))
+    rare = stored(rare_shingles(crowd_texts, least), "rare-shingles")
+    centred = stored(centre_pairs(large, rare).join(ends, ["a", "b"], "left_anti"), "candidates")
     classes = connected_components(links.union(verified(centred, sketched, least)))
-    crowd = stored(crowded(large, classes), "crowds")
-    links = verified(stored(rare_pairs(crowd, sketched, least), "candidates"), sketched, least)
+    placed = stored(rare.join(classes.withColumnRenamed("node", "id"), "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "rare-shingles")
+    links = verified(stored(rare_pairs(placed, least), "candidates"), sketched, least)
     known = named_by(first.select(*same, F.col("first").alias("class_id")), classes)
     for side in ("a", "b"):  # from here on, links between classes
         links = named_by(links.withColumnRenamed(side, "class_id"), classes).withColumnRenamed("class_id", side)

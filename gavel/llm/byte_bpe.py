@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import ctypes
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import compress, islice
 from threading import Lock, Timer
 
 import duckdb
@@ -26,13 +29,13 @@ PART_CHARACTERS = 1 << 20
 # Pieces over WINDOW bytes are encoded in windows that overlap by half.
 WINDOW = 128
 STEPS = 16
-QUERY_BYTES = 400_000
+QUERY_BYTES = 100_000
 # Pieces remembered between blocks, by a rough count of the memory they take.
-KNOWN_BYTES = 100 << 20
-ENTRY_BYTES = 300
+KNOWN_BYTES = 40 << 20
+ENTRY_BYTES = 180
 # A process whose tasks have ended frees them after so many seconds, unless it gets another task before.
 IDLE_SECONDS = 5
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 4 << 20
 
 # One row per token position: g (position in the batch), w (piece), tok. Each step contracts, in every
 # piece that still has a mergeable pair, the leftmost pair of lowest rank.
@@ -61,6 +64,38 @@ FROM tokens p JOIN vocabulary v ON v.tok = p.tok GROUP BY p.w ORDER BY p.w
 """
 
 
+class Rows:
+    """Rows of numbers of any length, end to end in one array."""
+
+    def __init__(self, kind: str):
+        self.data, self.starts, self.sizes = np.empty(0, kind), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def extend(self, rows: list[bytes]) -> None:
+        sizes = np.array([len(row) for row in rows], np.int32) // self.data.itemsize
+        self.starts = np.concatenate([self.starts, len(self.data) + np.cumsum(sizes, dtype=np.int64) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.data = np.concatenate([self.data, np.frombuffer(b"".join(rows), self.data.dtype)])
+
+    def joined(self, places: np.ndarray) -> np.ndarray:
+        """The rows at these places, one after the other."""
+        sizes = self.sizes[places]
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        return self.data[np.repeat(self.starts[places] - before, sizes) + np.arange(sizes.sum())]
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Drop all rows but these."""
+        self.data = self.data[np.repeat(kept, self.sizes)]
+        self.sizes = self.sizes[kept]
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can; other processes of the executor need it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file: a base64 token and its rank on each line."""
     with open(path, "rb") as file:
@@ -89,17 +124,25 @@ class Codec:
     def forget(self) -> None:
         """Free what has been learned, unless a task is using it."""
         if self.busy.acquire(blocking=False):
-            self.ids: dict[str, bytes] = {}
-            self.decoded: dict[str, bytes] = {}
-            self.met_again: set[str] = set()
-            self.held = 0
+            self._number({})
+            self.ids, self.decoded = Rows("<u4"), Rows("u1")
             self.busy.release()
+            return_memory()
+
+    def _number(self, pieces: Iterable[str]) -> None:
+        """Number these pieces from 0; a piece that is looked up and has no number gets the next one."""
+        self.numbers: defaultdict[str, int] = defaultdict(None, {piece: number for number, piece in enumerate(pieces)})
+        self.numbers.default_factory = self.numbers.__len__
+        self.met_again = np.zeros(len(self.numbers), bool)
+        self.held = sum(ENTRY_BYTES + 6 * len(piece) for piece in self.numbers)
 
     @contextmanager
     def in_use(self) -> Iterator[None]:
         """Hold what has been learned for a task, and for the next one if it starts soon."""
         with self.busy:
+            return_memory()
             yield
+        return_memory()
         timer = Timer(IDLE_SECONDS, self.forget)
         timer.daemon = True
         timer.start()
@@ -110,7 +153,7 @@ class Codec:
         self.db.unregister("loaded")
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode pieces not met before and keep their token ids and decoded bytes."""
+        """Encode pieces not met before and keep their token ids and decoded bytes, in the order of their numbers."""
         texts = [piece.encode() for piece in pieces]
         whole = {text: self.ranks[text].to_bytes(4, "little") for text in texts if text in self.ranks}
         long = [text for text in texts if len(text) > WINDOW and text not in whole]
@@ -119,11 +162,11 @@ class Codec:
         for group in _groups(windows):
             windows.update(zip(group, self._contract(group), strict=True))
         done = whole | windows | {text: self._stitch(text, windows) for text in long}
-        for group in _groups(dict(zip(texts, pieces, strict=True)).items()):
-            ids = [done[text] for text, _ in group]
-            for (_, piece), own, decoded in zip(group, ids, self._decode(ids), strict=True):
-                self.ids[piece], self.decoded[piece] = own, decoded
-                self.held += ENTRY_BYTES + 6 * len(piece)
+        for group in _groups(texts):
+            ids = [done[text] for text in group]
+            self.ids.extend(ids)
+            self.decoded.extend(self._decode(ids))
+        self.held += sum(ENTRY_BYTES + 6 * len(piece) for piece in pieces)
 
     @staticmethod
     def _starts(text: bytes) -> range:
@@ -187,18 +230,19 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Token ids (little-endian unsigned 32-bit) and decoded bytes of each text."""
-        found = [self.split.findall(text) for text in texts]
-        met = set().union(*found)
-        fresh = met - self.ids.keys()
-        self.met_again |= met - fresh
         if self.held > KNOWN_BYTES:
             # Most pieces come once. Those that came again since the last time are likely to do so once more.
-            self.ids, self.decoded = ({piece: known[piece] for piece in self.met_again} for known in (self.ids, self.decoded))
-            self.held = sum(ENTRY_BYTES + 6 * len(piece) for piece in self.ids)
-            self.met_again = set()
-        if fresh:
-            self.learn(list(fresh))
-        return [(b"".join(map(self.ids.__getitem__, row)), b"".join(map(self.decoded.__getitem__, row))) for row in found]
+            self.ids.keep(self.met_again)
+            self.decoded.keep(self.met_again)
+            self._number(compress(self.numbers, self.met_again.tolist()))
+        known = len(self.numbers)
+        found = [np.fromiter(map(self.numbers.__getitem__, self.split.findall(text)), np.int32) for text in texts]
+        for row in found:
+            self.met_again[row[row < known]] = True
+        if len(self.numbers) > known:
+            self.learn(list(islice(self.numbers, known, None)))
+            self.met_again = np.concatenate([self.met_again, np.zeros(len(self.numbers) - known, bool)])
+        return [(self.ids.joined(row).tobytes(), self.decoded.joined(row).tobytes()) for row in found]
 
     def encode_long(self, text: str) -> tuple[bytes, bytes]:
         """The same for one text of any length, part by part."""
@@ -211,12 +255,12 @@ class Codec:
         return b"".join([ids for ids, _ in both]), b"".join([part for _, part in both])
 
 
-def _groups(pieces: Iterable) -> Iterator[list]:
-    """Pieces, or tuples that start with one, in groups of about QUERY_BYTES."""
+def _groups(pieces: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Pieces in groups of about QUERY_BYTES."""
     group, size = [], 0
     for piece in pieces:
         group.append(piece)
-        size += len(piece if isinstance(piece, bytes) else piece[0])
+        size += len(piece)
         if size >= QUERY_BYTES:
             yield group
             group, size = [], 0
@@ -244,7 +288,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
     """
 
     def groups(lengths: list[int]) -> Iterator[tuple[int, int]]:
-        """Neighbouring texts of a few megabytes together; a long text is alone."""
+        """Neighbouring texts of about a megabyte together; a long text is alone."""
         first, size = 0, 0
         for place, length in enumerate(lengths):
             if place > first and size + length > OUTPUT_BYTES // 4:
@@ -266,6 +310,7 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
                         "id": ids[first:last], "n_tokens": pa.array([len(tokens) // 4 for tokens, _ in both], pa.int64()),
                         "token_ids": pa.array([tokens for tokens, _ in both], pa.binary()),
                         "decoded": pa.array([text for _, text in both], pa.binary())})
+                    return_memory()
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return (rows.mapInArrow(encode, "id long, n_tokens long, token_ids binary, decoded binary")
